@@ -15,6 +15,7 @@ from marquee.operators.joins import lookup_title
 from marquee.operators.latest import latest_per_key, nulls_least
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sessions import gap_sessions
+from marquee.operators.similarity import cooccurrence_products
 from marquee.plans import reports as R
 from marquee.sources.warehouse import Warehouse, read_table
 
@@ -254,3 +255,31 @@ def parse_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles_parsed(read_table(spark, data_dir, "movies"))
 
 
+
+
+def similar_movies_of(ratings: DataFrame, k: int = 10, min_common: int = 5, guest: int = 1) -> DataFrame:
+    """For each movie, the k most similar movies by cosine similarity of user-centered ratings.
+
+    Vectors are indexed by account (the shared guest account left out); a
+    pair needs at least ``min_common`` common accounts, and norms run over
+    all of a movie's accounts.
+    """
+    centered = centered_ratings(ratings).where(F.col("user_id") != guest).select("user_id", "movie_id", "centered")
+    norms = centered.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("centered") * F.col("centered"))).alias("norm"))
+    pairs = cooccurrence_products(centered, "user_id", "movie_id", "centered").where(F.col("n_common") >= min_common)
+    na = norms.select(F.col("movie_id").alias("item_a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col("movie_id").alias("item_b"), F.col("norm").alias("nb"))
+    scored = (pairs.join(na, "item_a").join(nb, "item_b")
+              .where((F.col("na") > 0) & (F.col("nb") > 0))
+              .select("item_a", "item_b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"),
+                      "n_common"))
+    both_ways = scored.select(F.col("item_a").alias("movie_id"), F.col("item_b").alias("similar_id"),
+                              "similarity", "n_common").unionByName(
+        scored.select(F.col("item_b").alias("movie_id"), F.col("item_a").alias("similar_id"),
+                      "similarity", "n_common"))
+    return top_k_per_group(both_ways, ["movie_id"], "similarity", "similar_id", k).select(
+        "movie_id", "rank", "similar_id", "similarity", "n_common")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_movies_of(read_table(spark, data_dir, "ratings"))
