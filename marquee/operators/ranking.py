@@ -34,16 +34,23 @@ def top_k_per_group(df: DataFrame, keys, metric, tie, k: int, rank_col: str = "r
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def running_totals_over_keys(stats: DataFrame, key: str, category: str, sums) -> DataFrame:
+def running_totals_over_keys(stats: DataFrame, key: str, category: str, sums, carry=()) -> DataFrame:
     """Running totals per category across the ordered values of ``key``.
 
     For each key value K present and each category with any row at a key
     <= K, the sums of ``sums`` over those rows, so a category carries forward
-    into later keys that have no row of it.  The distinct key values must be
-    few (audience segments): they are gathered once into an array by a scalar
-    subquery, and each row is repeated for every key at or after its own.
+    into later keys that have no row of it.  ``carry`` columns travel with
+    their key.  ``stats`` must be an aggregate with few rows (segments times
+    categories): the sorted list of keys is gathered over all of its rows
+    and each row is repeated for every key at or after its own.
     """
-    keys = stats.select(F.array_sort(F.collect_set(key))).scalar()
-    spread = (stats.withColumn("_keys", keys)
-              .select(F.explode(F.filter("_keys", lambda k: k >= F.col(key))).alias(key), category, *sums))
-    return spread.groupBy(key, category).agg(*[F.sum(s).alias(s) for s in sums])
+    sums = list(sums)
+    seg = F.struct(F.col(key).alias("_key"), *[F.col(c) for c in carry]).alias("_seg")
+    keyed = stats.select(seg, category, *sums)
+    every_key = F.array_sort(F.collect_set("_seg").over(Window.partitionBy()))
+    spread = (keyed.withColumn("_all", every_key)
+              .select(F.explode(F.filter("_all", lambda k: k["_key"] >= F.col("_seg")["_key"])).alias("_seg"),
+                      category, *sums))
+    totals = spread.groupBy("_seg", category).agg(*[F.sum(c).alias(c) for c in sums])
+    return totals.select(F.col("_seg._key").alias(key), *[F.col(f"_seg.{c}").alias(c) for c in carry],
+                         category, *sums)

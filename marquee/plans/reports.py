@@ -153,18 +153,15 @@ def cumulative_genre_averages(stats: DataFrame) -> DataFrame:
     """Running count, sum and mean per genre across segments in key order.
 
     A genre rated in an earlier segment carries into every later segment;
-    genres first rated after a segment do not appear for it.
+    genres first rated after a segment do not appear for it.  Segments are
+    bounded by the occupation labels times three age bands.
     """
-    keyed = stats.select(F.struct(segment_key().alias("key"), "occupation", "age_band").alias("seg"),
-                         "genre", "n_ratings", "sum_rating")
-    segs = keyed.select(F.array_sort(F.collect_set("seg"))).scalar()
-    spread = (keyed.withColumn("_segs", segs)
-              .select(F.explode(F.filter("_segs", lambda s: s["key"] >= F.col("seg")["key"])).alias("seg"),
-                      "genre", "n_ratings", "sum_rating"))
-    return (spread.groupBy(F.col("seg.occupation").alias("occupation"), F.col("seg.age_band").alias("age_band"),
-                           "genre")
-            .agg(F.sum("n_ratings").alias("run_n"), F.sum("sum_rating").alias("run_sum"))
-            .withColumn("run_avg", F.col("run_sum") / F.col("run_n")))
+    keyed = stats.withColumn("_key", segment_key())
+    running = running_totals_over_keys(keyed, "_key", "genre", ["n_ratings", "sum_rating"],
+                                       carry=["occupation", "age_band"])
+    return running.select("occupation", "age_band", "genre", F.col("n_ratings").alias("run_n"),
+                          F.col("sum_rating").alias("run_sum"),
+                          (F.col("sum_rating") / F.col("n_ratings")).alias("run_avg"))
 
 
 def top_genres(stats: DataFrame, keys=SEGMENT, mean: str = "avg_rating", k: int = 5) -> DataFrame:
