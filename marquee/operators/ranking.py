@@ -54,3 +54,10 @@ def running_totals_over_keys(stats: DataFrame, key: str, category: str, sums, ca
     totals = spread.groupBy("_seg", category).agg(*[F.sum(c).alias(c) for c in sums])
     return totals.select(F.col("_seg._key").alias(key), *[F.col(f"_seg.{c}").alias(c) for c in carry],
                          category, *sums)
+
+
+def running_avg(stats: DataFrame, category: str, order: str, sum_col: str, count_col: str, carry=()) -> DataFrame:
+    """Cumulative mean per category across the ordered values of ``order``, carrying
+    categories forward into later values that have no row of them (``run_avg``)."""
+    running = running_totals_over_keys(stats, order, category, [sum_col, count_col], carry)
+    return running.withColumn("run_avg", F.col(sum_col) / F.col(count_col))

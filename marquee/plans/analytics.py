@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions import ADULT_AGE, display_name, epoch_month, epoch_year, genre_set, release_year
+from marquee.functions import display_name, epoch_month, epoch_year, genre_set, release_year
+from marquee.operators.fields import filter_adults
 from marquee.operators.joins import lookup_title
 from marquee.operators.latest import latest_per_key, nulls_least
 from marquee.operators.ranking import top_k, top_k_per_group
@@ -68,7 +69,7 @@ def most_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_genre_preferences(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
     """The k best-rated genres of each gender of adult users (gender trimmed and upper-cased)."""
-    genders = (users.where(F.col("age") >= ADULT_AGE)
+    genders = (filter_adults(users)
                .select("user_id", F.upper(F.trim("gender")).alias("gender")))
     stats = R.genre_stats_by(R.user_genre_totals(ratings, movies), genders, ["gender"])
     return R.top_genres(stats, ["gender"], "avg_rating", k).select("gender", "top_genres")

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions import ADULT_AGE, age_band, genre_pieces, parse_double, parse_int, parse_long, split_fields
+from marquee.functions import age_band, genre_pieces, parse_double, parse_int, parse_long, split_fields
+from marquee.operators.fields import filter_adults
 from marquee.operators.joins import join_counts_catalog, lookup_occupation
 from marquee.operators.ranking import top_k
 from marquee.plans import reports as R
@@ -170,7 +171,7 @@ def stage_genre_pairings(lines: DataFrame, occupations: DataFrame, stage1_path:
     each stage-1 row once per genre piece of each catalog line of its movie.
     """
     spark = lines.sparkSession
-    adults = user_profiles(lines).where(F.col("age") >= ADULT_AGE)
+    adults = filter_adults(user_profiles(lines))
     segments = lookup_occupation(adults, occupations).select(
         "user_id", age_band("age").alias("age_band"), "occupation")
     pairings = rating_values(lines).join(segments, "user_id").select("age_band", "occupation", "movie_id", "rating")
@@ -197,7 +198,7 @@ def run_genre_preferences(lines: DataFrame, occupations: DataFrame, work_dir: st
     """
     paths = {"stage1": f"{work_dir}/stage1", "stage2": f"{work_dir}/stage2", "result": f"{work_dir}/result"}
     stats = _genre_stats(stage_genre_pairings(lines, occupations, paths["stage1"], paths["stage2"]))
-    report = R.report_genres_cumulative(stats) if cumulative else R.report_genres_by_segment(stats)
+    report = R.genres_cumulative_from_stats(stats) if cumulative else R.genres_by_segment_from_stats(stats)
     sink_single_sorted_file(report, paths["result"], ["occupation", "age_band"], ["top_genres"])
     return JobRun(paths)
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import ADULT_AGE, age_band, genre_pieces
+from marquee.functions import age_band, genre_pieces
+from marquee.operators.fields import filter_adults
 from marquee.operators.aggregates import avg_per_key, filter_min_support, ordered_list_agg
 from marquee.operators.joins import join_counts_catalog, lookup_occupation, lookup_title
 from marquee.operators.ranking import running_totals_over_keys, top_k, top_k_per_group
@@ -87,7 +88,7 @@ def adult_segments(users: DataFrame, occupations: DataFrame, extra=()) -> DataFr
     Repeated or conflicting rows of an account each stay, so they multiply
     that account's ratings in later joins.
     """
-    adults = users.where(F.col("age") >= ADULT_AGE)
+    adults = filter_adults(users)
     return (lookup_occupation(adults, occupations)
             .select("user_id", "occupation", age_band("age").alias("age_band"), *extra))
 
@@ -170,13 +171,26 @@ def top_genres(stats: DataFrame, keys=SEGMENT, mean: str = "avg_rating", k: int
     return ordered_list_agg(ranked, list(keys), "genre", "rank", ",", "top_genres")
 
 
-def report_genres_by_segment(stats: DataFrame) -> DataFrame:
-    """``(occupation, age_band, top_genres)``, each segment ranked on its own ratings."""
-    return top_genres(stats, SEGMENT, "avg_rating").select("occupation", "age_band", "top_genres")
+def genres_by_segment_from_stats(stats: DataFrame, k: int = 5) -> DataFrame:
+    """``(occupation, age_band, top_genres)`` from segment-genre stats, each segment on its own ratings."""
+    return top_genres(stats, SEGMENT, "avg_rating", k).select("occupation", "age_band", "top_genres")
 
 
-def report_genres_cumulative(stats: DataFrame) -> DataFrame:
-    """``(occupation, age_band, top_genres)``, each segment ranked on its own and all earlier segments."""
-    return top_genres(cumulative_genre_averages(stats), SEGMENT, "run_avg").select(
+def genres_cumulative_from_stats(stats: DataFrame, k: int = 5) -> DataFrame:
+    """``(occupation, age_band, top_genres)`` from segment-genre stats, each segment ranked on its
+    own and all earlier segments' ratings, segments in key order."""
+    return top_genres(cumulative_genre_averages(stats), SEGMENT, "run_avg", k).select(
         "occupation", "age_band", "top_genres")
 
+
+def report_genres_by_segment(ratings: DataFrame, users: DataFrame, movies: DataFrame,
+                             occupations: DataFrame, k: int = 5) -> DataFrame:
+    """The k best-rated genres of each occupation and age band of adult users."""
+    return genres_by_segment_from_stats(segment_genre_stats(ratings, users, movies, occupations), k)
+
+
+def report_genres_cumulative(ratings: DataFrame, users: DataFrame, movies: DataFrame,
+                             occupations: DataFrame, k: int = 5) -> DataFrame:
+    """The genre ranking as computed cumulatively over segments in key order."""
+    return genres_cumulative_from_stats(segment_genre_stats(ratings, users, movies, occupations), k)
+

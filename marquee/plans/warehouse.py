@@ -26,11 +26,11 @@ def _segment_genre_stats(w: Warehouse) -> DataFrame:
 
 
 def genre_preferences_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_genres_by_segment(_segment_genre_stats(Warehouse(spark, data_dir)))
+    return R.genres_by_segment_from_stats(_segment_genre_stats(Warehouse(spark, data_dir)))
 
 
 def genre_preferences_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.report_genres_cumulative(_segment_genre_stats(Warehouse(spark, data_dir)))
+    return R.genres_cumulative_from_stats(_segment_genre_stats(Warehouse(spark, data_dir)))
 
 
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

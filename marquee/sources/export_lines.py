@@ -93,18 +93,20 @@ def scan_movie_lines(lines: DataFrame) -> DataFrame:
     return scan_lines(lines, "movies")
 
 
-def scan_ratings_text(spark: SparkSession, path) -> DataFrame:
+def scan_ratings(spark: SparkSession, path) -> DataFrame:
     """Rating rows from `::` text files (user_id, movie_id, rating, ts)."""
     return scan_lines(read_export_files(spark, path).withColumn(
         "file_name", F.lit("ratings-text.dat")), "ratings", keep=())
 
 
-def scan_users_text(spark: SparkSession, path) -> DataFrame:
+def scan_users(spark: SparkSession, path) -> DataFrame:
+    """Profile rows from `::` text files (user_id, gender, age, occupation_code, zip)."""
     return scan_lines(read_export_files(spark, path).withColumn(
         "file_name", F.lit("users-text.dat")), "users", keep=())
 
 
-def scan_movies_text(spark: SparkSession, path) -> DataFrame:
+def scan_movies(spark: SparkSession, path) -> DataFrame:
+    """Catalog rows from `::` text files (movie_id, title, genres); titles may hold commas and single colons."""
     return scan_lines(read_export_files(spark, path).withColumn(
         "file_name", F.lit("movies-text.dat")), "movies", keep=())
 
