@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each report returns.
 
 Each file reads the warehouse tables as views under their own names.  The
 test suite runs these on DuckDB and compares them with the Spark plans.
@@ -8,7 +8,7 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The reference SQL of one query."""
+    """The expected-result SQL of one query."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

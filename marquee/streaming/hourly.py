@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import utc_date
 from marquee.streaming.ingest import not_yet_stored
-from marquee.streaming.source import event_stream, path_exists, run_available, write_batch_partition
+from marquee.streaming.source import event_stream, read_if_exists, run_available, write_batch_partition
 
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
@@ -62,20 +62,20 @@ def hourly_movie_counts(spark: SparkSession, events_dir: str, out_dir: str, chec
 
     def process(batch: DataFrame, batch_id: int) -> None:
         carried = None
-        if path_exists(spark, progress_dir):
-            carried = (spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-                       .agg(F.max("max_us")).first()[0])
+        progress = read_if_exists(spark, progress_dir)
+        if progress is not None:
+            carried = progress.where(F.col("batch_id") < batch_id).agg(F.max("max_us")).first()[0]
         tagged = with_prior_max(batch, carried).persist()
         on_time = tagged.where(F.col("prior_us").isNull() | (F.col("time_us") >= F.col("prior_us") - lateness_us))
         rates = on_time.where(F.col("action") == "rate")
         fresh = rates.select("event_id", "user_id", "movie_id", "time_us",
                              (F.floor(F.col("time_us") / HOUR_US) * HOUR_US).alias("window_us"),
                              utc_date("event_time").alias("event_date"))
-        stored = None
-        if path_exists(spark, accepted_dir):
+        stored = read_if_exists(spark, accepted_dir, ACCEPTED)
+        if stored is not None:
             fresh = not_yet_stored(spark, fresh, accepted_dir, ACCEPTED)
             dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
-            stored = spark.read.schema(ACCEPTED).parquet(accepted_dir).where(F.col("event_date").isin(dates))
+            stored = stored.where(F.col("event_date").isin(dates))
         by_user = Window.partitionBy("window_us", "movie_id", "user_id").orderBy("time_us", "event_id")
         fresh = fresh.withColumn("first_of_user", F.row_number().over(by_user) == 1)
         if stored is not None:
@@ -93,7 +93,7 @@ def hourly_movie_counts(spark: SparkSession, events_dir: str, out_dir: str, chec
         new_max = max(known)
         old_mark = None if carried is None else carried - lateness_us
         new_mark = new_max - lateness_us
-        closing = spark.read.schema(ACCEPTED).parquet(accepted_dir) if path_exists(spark, accepted_dir) else None
+        closing = read_if_exists(spark, accepted_dir, ACCEPTED)
         if closing is not None:
             low_day = None if old_mark is None else (dt.datetime(1970, 1, 1) + dt.timedelta(
                 microseconds=old_mark - HOUR_US)).date()

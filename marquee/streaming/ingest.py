@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import utc_date
 from marquee.schemas import RATING_EVENTS
-from marquee.streaming.source import event_stream, path_exists, real_events, run_available
+from marquee.streaming.source import event_stream, read_if_exists, real_events, run_available
 
 EVENT_TABLE = T.StructType(RATING_EVENTS.fields + [T.StructField("event_date", T.DateType())])
 
@@ -36,13 +36,13 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
 
 def not_yet_stored(spark: SparkSession, rows: DataFrame, table_dir: str, schema=EVENT_TABLE) -> DataFrame:
     """Rows whose event id the table does not hold, reading only stored ids in the rows' id range."""
-    if not path_exists(spark, table_dir):
+    table = read_if_exists(spark, table_dir, schema)
+    if table is None:
         return rows
     low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
     if low is None:
         return rows
-    stored = (spark.read.schema(schema).parquet(table_dir)
-              .where(F.col("event_id").between(low, high)).select("event_id"))
+    stored = table.where(F.col("event_id").between(low, high)).select("event_id")
     return rows.join(stored, "event_id", "left_anti")
 
 

@@ -1,4 +1,4 @@
-"""Export-line scans, quarantine and the line-based report jobs against reference SQL."""
+"""Export-line scans, quarantine and the line-based report jobs against expected-result SQL."""
 
 import pytest
 
@@ -36,6 +36,7 @@ def test_every_line_accepted_or_quarantined_once(spark, root):
 
 
 def test_job_refuses_existing_output(spark, tmp_path):
+    # Made-up export lines for the test.
     lines = spark.createDataFrame(
         [("drop/2010-04-01/ratings-00000.dat", 1, "1::2::5::9"),
          ("drop/2010-04-01/movies-00000.dat", 1, "2::Beta (1991)::Drama")],

@@ -1,4 +1,7 @@
-"""Column functions: field splitting, number parsing, age bands, genres, titles, calendar."""
+"""Column functions: field splitting, number parsing, age bands, genres, titles, calendar.
+
+The lines, titles and values below are made up for the test, some malformed on purpose.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Operator edge cases: boundaries, ties, duplicates, empty input, sinks and round trips."""
+"""Operator edge cases: boundaries, ties, duplicates, empty input, sinks and round trips.
+
+Every row in these tests is made up for the test.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -68,7 +68,7 @@ def test_heavy_hitters_meet_guarantees(spark, root, scale):
 
 
 def test_heavy_hitters_with_one_hot_item_and_long_tail(spark):
-    # One item holds a third of the rows; the rest spread over many items, in many partitions.
+    # Made-up items for the test: one item holds a third of the rows; the rest spread over many items, in many partitions.
     hot = spark.range(0, 30000).select(F.lit(7).cast("bigint").alias("item"))
     tail = spark.range(0, 60000).select((F.col("id") % 5000 + 100).alias("item"))
     mid = spark.range(0, 1500).select(F.lit(42).cast("bigint").alias("item"))

@@ -1,4 +1,4 @@
-"""Event-stream reports against their reference SQL."""
+"""Event-stream reports against their expected-result SQL."""
 
 import pytest
 
