@@ -1,8 +1,10 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each round is a few joins and aggregations over the edge list; the small
-per-node state is checkpointed into the shared checkpoint folder every round,
-so lineage stays short and a lost executor only repeats the current round.
+The edge list is checkpointed once in two copies, hash-partitioned by each
+end, so a round joins per-node state to edges already placed by that node and
+shuffles only per-node aggregates, never the edges.  The small per-node state
+is checkpointed into the shared checkpoint folder every round, so lineage
+stays short and a lost executor only repeats the current round.
 Iteration stops on an exact condition (no label changed) or when the
 distribution moves less than a tolerance, never on a fixed round count.
 """
@@ -22,17 +24,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str, right_nodes: D
     ``right_nodes`` adds right-side nodes without edges (each its own component).
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint()
-    left_lab = e.groupBy(left).agg(F.min(right).alias("label")).checkpoint()
+    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
+    e_by_left = e.repartition(left).checkpoint()
+    e_by_right = e.repartition(right).checkpoint()
+    left_lab = e_by_left.groupBy(left).agg(F.min(right).alias("label")).checkpoint()
     while True:
-        right_lab = e.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_left = e.join(right_lab, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
+        right_lab = e_by_left.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
+        new_left = e_by_right.join(right_lab, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
         changed = (new_left.join(left_lab.withColumnRenamed("label", "old"), left)
                    .where(F.col("label") != F.col("old")).limit(1).count())
         left_lab = new_left
         if changed == 0:
             break
-    right_lab = e.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
+    right_lab = e_by_left.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
     if right_nodes is not None:
         isolated = (right_nodes.select(right).where(F.col(right).isNotNull()).distinct()
                     .join(right_lab, right, "left_anti").withColumn("label", F.col(right)))
@@ -53,17 +57,19 @@ def corating_pagerank(pairs: DataFrame, user: str, item: str, damping: float = 0
     """
     spark = pairs.sparkSession
     shared_dir(spark)
-    p = pairs.select(user, item).where(F.col(user).isNotNull() & F.col(item).isNotNull()).distinct().checkpoint()
-    user_deg = p.groupBy(user).agg(F.count(F.lit(1)).alias("du"))
-    items = (p.join(user_deg, user).groupBy(item)
+    p = pairs.select(user, item).where(F.col(user).isNotNull() & F.col(item).isNotNull()).distinct()
+    p_by_user = p.repartition(user).checkpoint()
+    p_by_item = p.repartition(item).checkpoint()
+    user_deg = p_by_user.groupBy(user).agg(F.count(F.lit(1)).alias("du"))
+    items = (p_by_user.join(user_deg, user).groupBy(item)
              .agg(F.sum(F.col("du") - 1).alias("w"), F.count(F.lit(1)).alias("nu")))
     n_items = items.count()
     rank = items.withColumn("r", F.lit(1.0 / n_items)).checkpoint()
     while True:
         x = rank.select(item, "w", "nu", "r", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(0.0).alias("x"))
         dangling = rank.where(F.col("w") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        per_user = p.join(x.select(item, "x"), item).groupBy(user).agg(F.sum("x").alias("s"))
-        reach = p.join(per_user, user).groupBy(item).agg(F.sum("s").alias("ys"))
+        per_user = p_by_item.join(x.select(item, "x"), item).groupBy(user).agg(F.sum("x").alias("s"))
+        reach = p_by_user.join(per_user, user).groupBy(item).agg(F.sum("s").alias("ys"))
         moved = F.coalesce(F.col("ys"), F.lit(0.0)) - F.col("nu") * F.col("x")
         new = (x.join(reach, item, "left")
                .select(item, "w", "nu", "r", ((1 - damping) / n_items + damping * (moved + dangling / n_items)).alias("r_new")))
