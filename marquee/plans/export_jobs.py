@@ -238,6 +238,11 @@ def run_quarantine(lines: DataFrame, quarantine_path: str, counts_path: str) ->
     return JobRun({"quarantine": quarantine_path, "counts": counts_path})
 
 
+def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, accepted lines, and rejections by reason, for monitoring the drops."""
+    return X.line_counts_per_file(read_table(spark, data_dir, "dat_lines"))
+
+
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quarantine")
     run = run_quarantine(read_table(spark, data_dir, "dat_lines"), f"{work}/rejected", f"{work}/counts")

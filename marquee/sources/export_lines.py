@@ -145,8 +145,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_counts_per_file(lines: DataFrame) -> DataFrame:
-    """Accepted and rejected line counts of every export file of a known kind."""
+    """Lines of every export file of a known kind: all, accepted, and rejected by reason."""
+    reason = F.col("reason")
     return (classify_lines(lines)
             .groupBy("file_name", "kind")
-            .agg(F.count_if(F.col("reason").isNull()).alias("n_accepted"),
-                 F.count_if(F.col("reason").isNotNull()).alias("n_rejected")))
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(reason.isNull()).alias("n_accepted"),
+                 F.count_if(reason == "field_count").alias("n_field_count"),
+                 F.count_if(reason == "bad_number").alias("n_bad_number")))

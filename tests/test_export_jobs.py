@@ -11,6 +11,7 @@ QUERIES = {
     "scan_user_lines": export_jobs.scan_user_lines,
     "scan_movie_lines": export_jobs.scan_movie_lines,
     "quarantine_rejected_lines": export_jobs.quarantine_rejected_lines,
+    "export_line_counts": export_jobs.export_line_counts,
     "most_rated_movies_job": export_jobs.most_rated_movies_job,
     "top_rated_movies_job": export_jobs.top_rated_movies_job,
     "genre_preferences_by_segment_job": export_jobs.genre_preferences_by_segment_job,
