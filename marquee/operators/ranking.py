@@ -40,14 +40,15 @@ def running_totals_over_keys(stats: DataFrame, key: str, category: str, sums, ca
     For each key value K present and each category with any row at a key
     <= K, the sums of ``sums`` over those rows, so a category carries forward
     into later keys that have no row of it.  ``carry`` columns travel with
-    their key.  ``stats`` must be an aggregate with few rows (segments times
-    categories): the sorted list of keys is gathered over all of its rows
-    and each row is repeated for every key at or after its own.
+    their key.  ``stats`` is an aggregate whose distinct keys are few
+    (segments, not rows): the sorted list of keys is a scalar subquery,
+    gathered by a partial aggregation in every task and one merge of the
+    small sets, and each row is repeated for every key at or after its own.
     """
     sums = list(sums)
     seg = F.struct(F.col(key).alias("_key"), *[F.col(c) for c in carry]).alias("_seg")
     keyed = stats.select(seg, category, *sums)
-    every_key = F.array_sort(F.collect_set("_seg").over(Window.partitionBy()))
+    every_key = keyed.select(F.array_sort(F.collect_set("_seg"))).scalar()
     spread = (keyed.withColumn("_all", every_key)
               .select(F.explode(F.filter("_all", lambda k: k["_key"] >= F.col("_seg")["_key"])).alias("_seg"),
                       category, *sums))
