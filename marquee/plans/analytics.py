@@ -67,6 +67,42 @@ def most_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_rated_in_segments(w.ratings, w.users, w.occupations)
 
 
+def segment_lift_in_segments(ratings: DataFrame, users: DataFrame, occupations: DataFrame, k: int = 10,
+                             min_ratings: int = 10) -> DataFrame:
+    """The k movies of each occupation and age band whose share of the segment's
+    ratings most exceeds their share of all adult ratings.
+
+    Counts run over the same pairings as the segment reports (adult users
+    rows, repeats multiply).  ``lift`` = segment share / overall share; a
+    movie needs ``min_ratings`` pairings in the segment to rank.  Within one
+    segment lift orders as n_ratings / movie total, so ranks use that exact
+    quotient of counts.  Ratings are first combined per (account, movie), so a
+    hot account or movie is summed map-side before any shuffle.
+    """
+    per_pair = _rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (per_pair.join(R.adult_segments(users, occupations), "user_id")
+              .groupBy("occupation", "age_band", "movie_id").agg(F.sum("n").alias("n_ratings")))
+    seg_totals = (counts.groupBy("occupation", "age_band").agg(F.sum("n_ratings").alias("segment_total"))
+                  .select(F.col("occupation").alias("_occ"), F.col("age_band").alias("_band"), "segment_total"))
+    movie_totals = counts.groupBy("movie_id").agg(F.sum("n_ratings").alias("movie_total"))
+    total = counts.select(F.sum("n_ratings")).scalar()
+    same_segment = F.col("occupation").eqNullSafe(F.col("_occ")) & F.col("age_band").eqNullSafe(F.col("_band"))
+    scored = (counts.where(F.col("n_ratings") >= min_ratings)
+              .join(seg_totals, same_segment).drop("_occ", "_band")
+              .join(movie_totals, "movie_id")
+              .withColumn("segment_share", F.col("n_ratings") / F.col("segment_total"))
+              .withColumn("overall_share", F.col("movie_total") / total)
+              .withColumn("lift", F.col("segment_share") / F.col("overall_share"))
+              .withColumn("_within", F.col("n_ratings") / F.col("movie_total")))
+    return top_k_per_group(scored, ["occupation", "age_band"], "_within", "movie_id", k).select(
+        "occupation", "age_band", "rank", "movie_id", "n_ratings", "segment_share", "overall_share", "lift")
+
+
+def segment_movie_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return segment_lift_in_segments(w.ratings, w.users, w.occupations)
+
+
 def gender_genre_preferences(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
     """The k best-rated genres of each gender of adult users (gender trimmed and upper-cased)."""
     genders = (filter_adults(users)
