@@ -103,6 +103,33 @@ def segment_movie_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_lift_in_segments(w.ratings, w.users, w.occupations)
 
 
+def audience_profiles(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Who rates each movie: adult pairings per movie, gender and age band.
+
+    Pairings as in the segment reports (adult users rows, repeats multiply);
+    gender is trimmed and upper-cased, a null gender its own group.  Each
+    row has the group's rating count, its mean rating and its share of the
+    movie's adult pairings.  Ratings are summed per (account, movie) before
+    they meet the users, and the per-movie share is a window over at most a
+    few groups per movie.
+    """
+    per_pair = (_rated(ratings).groupBy("user_id", "movie_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    groups = R.adult_segments(users, occupations, extra=[F.upper(F.trim("gender")).alias("gender")])
+    counts = (per_pair.join(groups, "user_id")
+              .groupBy("movie_id", "gender", "age_band")
+              .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("sum_rating")))
+    movie_total = F.sum("n_ratings").over(Window.partitionBy("movie_id"))
+    return counts.select("movie_id", "gender", "age_band", "n_ratings",
+                         (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"),
+                         (F.col("n_ratings") / movie_total).alias("share"))
+
+
+def movie_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return audience_profiles(w.ratings, w.users, w.occupations)
+
+
 def gender_genre_preferences(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
     """The k best-rated genres of each gender of adult users (gender trimmed and upper-cased)."""
     genders = (filter_adults(users)
