@@ -295,6 +295,28 @@ def user_centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return centered_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def genre_affinities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """How much each account likes each genre relative to its own scale.
+
+    Over the account's current 1 to 5 star ratings: per genre of the rated
+    movies (distinct trimmed names over all catalog rows of the movie), the
+    number of ratings, their mean, the account's mean over all its current
+    ratings, and ``affinity`` = genre mean minus account mean.  A rating of a
+    movie without catalog genres counts only towards the account mean.
+    """
+    centered = centered_ratings(ratings).select("user_id", "movie_id", "rating", "user_mean")
+    return (centered.join(movie_genre_sets(movies), "movie_id")
+            .groupBy("user_id", "genre")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
+                 F.max("user_mean").alias("user_mean"))
+            .withColumn("affinity", F.col("avg_rating") - F.col("user_mean")))
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return genre_affinities(w.ratings, w.movies)
+
+
 def genre_pairs(movies: DataFrame) -> DataFrame:
     """Catalog movies carrying both genres of each pair (genre_a < genre_b)."""
     sets = movies.groupBy("movie_id").agg(
