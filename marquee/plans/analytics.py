@@ -208,6 +208,30 @@ def monthly_active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_raters(read_table(spark, data_dir, "ratings"))
 
 
+def rater_cohorts(ratings: DataFrame) -> DataFrame:
+    """Monthly retention of rating accounts.
+
+    Each account's cohort is the UTC month of its first rating with a usable
+    time.  Per cohort and months since that month: accounts that rated in
+    that month, the cohort's size, and their ratio.  Rows are first reduced
+    to distinct (account, month) pairs, so the per-account window that finds
+    the cohort holds at most one row per month.
+    """
+    months = _timed(ratings).select("user_id", epoch_month("ts").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    active = (months.withColumn("cohort_month", cohort)
+              .select("cohort_month",
+                      F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+              .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("n_active")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("n_active") / F.col("cohort_size")))
+
+
+def rater_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rater_cohorts(read_table(spark, data_dir, "ratings"))
+
+
 def rating_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Counts and means by gender, age band and occupation with every subtotal.
 

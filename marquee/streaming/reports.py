@@ -46,3 +46,21 @@ def lateness_buckets(events: DataFrame) -> DataFrame:
 
 def stream_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_buckets(read_table(spark, data_dir, "rating_events"))
+
+
+def client_activity(events: DataFrame) -> DataFrame:
+    """Per UTC day of event time and client app, after dropping redeliveries:
+    events, rate and delete events, distinct accounts and the mean stars of
+    rate events.  A null client is a group of its own."""
+    action = F.col("action")
+    return (deduplicated(events)
+            .groupBy(utc_date("event_time").alias("day"), "client")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count_if(action == "rate").alias("n_rates"),
+                 F.count_if(action == "delete").alias("n_deletes"),
+                 F.count_distinct("user_id").alias("n_users"),
+                 F.avg(F.when(action == "rate", F.col("rating"))).alias("avg_rating")))
+
+
+def stream_client_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_activity(read_table(spark, data_dir, "rating_events"))

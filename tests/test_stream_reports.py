@@ -9,6 +9,7 @@ from tests.oracle import assert_same_rows
 QUERIES = {
     "stream_daily_trending_movies": reports.stream_daily_trending_movies,
     "stream_lateness_report": reports.stream_lateness_report,
+    "stream_client_daily_activity": reports.stream_client_daily_activity,
 }
 
 
