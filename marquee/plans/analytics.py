@@ -67,6 +67,31 @@ def most_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_rated_in_segments(w.ratings, w.users, w.occupations)
 
 
+def best_rated_in_segments(ratings: DataFrame, users: DataFrame, occupations: DataFrame, k: int = 10,
+                           min_ratings: int = 20) -> DataFrame:
+    """The k best-rated movies of each occupation and age band of adult users,
+    among movies with at least ``min_ratings`` pairings in the segment.
+
+    Pairings as in the segment reports (adult users rows, repeats multiply).
+    Count and sum are taken per (account, movie) first, so the join with the
+    users and the segment aggregation see one row per pair, not per rating.
+    """
+    per_pair = (_rated(ratings).groupBy("user_id", "movie_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    stats = (per_pair.join(R.adult_segments(users, occupations), "user_id")
+             .groupBy("occupation", "age_band", "movie_id")
+             .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("sum_rating"))
+             .where(F.col("n_ratings") >= min_ratings)
+             .withColumn("avg_rating", F.col("sum_rating") / F.col("n_ratings")))
+    return top_k_per_group(stats, ["occupation", "age_band"], "avg_rating", "movie_id", k).select(
+        "occupation", "age_band", "rank", "movie_id", "avg_rating", "n_ratings")
+
+
+def top_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = Warehouse(spark, data_dir)
+    return best_rated_in_segments(w.ratings, w.users, w.occupations)
+
+
 def segment_lift_in_segments(ratings: DataFrame, users: DataFrame, occupations: DataFrame, k: int = 10,
                              min_ratings: int = 10) -> DataFrame:
     """The k movies of each occupation and age band whose share of the segment's
