@@ -49,6 +49,7 @@ def best_rated_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, min
 
 
 def top_rated_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-rated movies of every genre, among movies with at least 40 ratings."""
     w = Warehouse(spark, data_dir)
     return best_rated_per_genre(w.ratings, w.movies)
 
@@ -63,6 +64,7 @@ def most_rated_in_segments(ratings: DataFrame, users: DataFrame, occupations: Da
 
 
 def most_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most-rated movies of every occupation and age band of adult users."""
     w = Warehouse(spark, data_dir)
     return most_rated_in_segments(w.ratings, w.users, w.occupations)
 
@@ -88,6 +90,7 @@ def best_rated_in_segments(ratings: DataFrame, users: DataFrame, occupations: Da
 
 
 def top_rated_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-rated movies of every adult segment, among movies with 20 ratings in it."""
     w = Warehouse(spark, data_dir)
     return best_rated_in_segments(w.ratings, w.users, w.occupations)
 
@@ -124,6 +127,7 @@ def segment_lift_in_segments(ratings: DataFrame, users: DataFrame, occupations:
 
 
 def segment_movie_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies per adult segment that the segment rates far more often than all adults do."""
     w = Warehouse(spark, data_dir)
     return segment_lift_in_segments(w.ratings, w.users, w.occupations)
 
@@ -151,6 +155,7 @@ def audience_profiles(ratings: DataFrame, users: DataFrame, occupations: DataFra
 
 
 def movie_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's adult ratings split by gender and age band, with mean and share."""
     w = Warehouse(spark, data_dir)
     return audience_profiles(w.ratings, w.users, w.occupations)
 
@@ -164,6 +169,7 @@ def gender_genre_preferences(ratings: DataFrame, users: DataFrame, movies: DataF
 
 
 def genre_preferences_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-rated genres of each gender of adult users."""
     w = Warehouse(spark, data_dir)
     return gender_genre_preferences(w.ratings, w.users, w.movies)
 
@@ -178,6 +184,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 
 
 def rating_histogram_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of each star value per movie, with its share of the movie's ratings."""
     return rating_histogram(read_table(spark, data_dir, "ratings"))
 
 
@@ -190,6 +197,7 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: ratings, distinct movies, mean score, first and last rating time."""
     return user_activity(read_table(spark, data_dir, "ratings"))
 
 
@@ -203,6 +211,7 @@ def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def genre_popularity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and mean rating per genre and calendar year of rating."""
     w = Warehouse(spark, data_dir)
     return genre_popularity(w.ratings, w.movies)
 
@@ -219,6 +228,7 @@ def rating_by_release_decade(ratings: DataFrame, movies: DataFrame) -> DataFrame
 
 
 def mean_rating_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of movies grouped by the release decade in their titles."""
     w = Warehouse(spark, data_dir)
     return rating_by_release_decade(w.ratings, w.movies)
 
@@ -230,6 +240,7 @@ def monthly_raters(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct rating accounts and ratings per calendar month."""
     return monthly_raters(read_table(spark, data_dir, "ratings"))
 
 
@@ -254,6 +265,7 @@ def rater_cohorts(ratings: DataFrame) -> DataFrame:
 
 
 def rater_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly cohort of new raters that rates again N months later."""
     return rater_cohorts(read_table(spark, data_dir, "ratings"))
 
 
@@ -276,6 +288,7 @@ def rating_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame) ->
 
 
 def segment_rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating counts and means by gender, age band and occupation, every subtotal included."""
     w = Warehouse(spark, data_dir)
     return rating_cube(w.ratings, w.users, w.occupations)
 
@@ -291,6 +304,7 @@ def damped_ranking(ratings: DataFrame, movies: DataFrame, k: int = 20, m: int =
 
 
 def weighted_rating_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty best movies by a mean damped towards the global mean for few ratings."""
     w = Warehouse(spark, data_dir)
     return damped_ranking(w.ratings, w.movies)
 
@@ -304,6 +318,7 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
 
 
 def movie_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ratings and mean rating of every movie, to follow its reception."""
     return monthly_trend(read_table(spark, data_dir, "ratings"))
 
 
@@ -319,6 +334,7 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataF
 
 
 def user_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's ratings cut into sessions at gaps of more than 30 minutes."""
     return rating_sessions(read_table(spark, data_dir, "ratings"))
 
 
@@ -341,6 +357,7 @@ def centered_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def user_centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings minus the account's mean, the input of similarity work."""
     return centered_ratings(read_table(spark, data_dir, "ratings"))
 
 
@@ -362,6 +379,7 @@ def genre_affinities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and genre, how far the account's genre mean sits from its overall mean."""
     w = Warehouse(spark, data_dir)
     return genre_affinities(w.ratings, w.movies)
 
@@ -378,6 +396,7 @@ def genre_pairs(movies: DataFrame) -> DataFrame:
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many catalog movies carry each pair of genres."""
     return genre_pairs(read_table(spark, data_dir, "movies"))
 
 
@@ -387,6 +406,7 @@ def titles_parsed(movies: DataFrame) -> DataFrame:
 
 
 def parse_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog titles split into display name and release year."""
     return titles_parsed(read_table(spark, data_dir, "movies"))
 
 
@@ -417,4 +437,5 @@ def similar_movies_of(ratings: DataFrame, k: int = 10, min_common: int = 5, gues
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar movies of each movie by cosine of user-centered ratings."""
     return similar_movies_of(read_table(spark, data_dir, "ratings"))

@@ -104,6 +104,7 @@ def run_most_rated(rating_lines: DataFrame, catalog: DataFrame, stage_path: str,
 
 
 def most_rated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-rated report run from the export files, through its stage folder."""
     lines = read_table(spark, data_dir, "dat_lines")
     work = new_work_dir(spark, "most-rated")
     run = run_most_rated(lines, lines, f"{work}/stage", f"{work}/result")
@@ -147,6 +148,7 @@ def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
 
 
 def top_rated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-rated report run from the export files, through its stage folder."""
     lines = read_table(spark, data_dir, "dat_lines")
     work = new_work_dir(spark, "top-rated")
     run = run_top_rated(lines, f"{work}/stage", f"{work}/result")
@@ -204,6 +206,7 @@ def run_genre_preferences(lines: DataFrame, occupations: DataFrame, work_dir: st
 
 
 def genre_preferences_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-segment genre report run from the export files, through both stages."""
     lines = read_table(spark, data_dir, "dat_lines")
     run = run_genre_preferences(lines, read_table(spark, data_dir, "occupations"),
                                 new_work_dir(spark, "genre-by-segment"))
@@ -211,6 +214,7 @@ def genre_preferences_by_segment_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def genre_preferences_cumulative_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative genre report run from the export files, through both stages."""
     lines = read_table(spark, data_dir, "dat_lines")
     run = run_genre_preferences(lines, read_table(spark, data_dir, "occupations"),
                                 new_work_dir(spark, "genre-cumulative"), cumulative=True)
@@ -220,14 +224,17 @@ def genre_preferences_cumulative_job(spark: SparkSession, data_dir: str) -> Data
 # --- scans and quarantine -------------------------------------------------------
 
 def scan_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rating lines of the export drops as typed rows with file and line number."""
     return X.scan_rating_lines(read_table(spark, data_dir, "dat_lines"))
 
 
 def scan_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted user lines of the export drops as typed profile rows."""
     return X.scan_user_lines(read_table(spark, data_dir, "dat_lines"))
 
 
 def scan_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted catalog lines of the export drops as typed movie rows."""
     return X.scan_movie_lines(read_table(spark, data_dir, "dat_lines"))
 
 
@@ -244,6 +251,7 @@ def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected export line with its kind and reason, written aside and read back."""
     work = new_work_dir(spark, "quarantine")
     run = run_quarantine(read_table(spark, data_dir, "dat_lines"), f"{work}/rejected", f"{work}/counts")
     return spark.read.parquet(run.paths["quarantine"])

@@ -29,6 +29,7 @@ def rating_components(ratings: DataFrame, guest: int = GUEST_ACCOUNT) -> DataFra
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of accounts and movies linked by ratings."""
     return rating_components(read_table(spark, data_dir, "ratings"))
 
 
@@ -39,4 +40,5 @@ def corating_rank(ratings: DataFrame, guest: int = GUEST_ACCOUNT) -> DataFrame:
 
 
 def movie_corating_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of movies over the graph of movies sharing raters."""
     return corating_rank(read_table(spark, data_dir, "ratings"))

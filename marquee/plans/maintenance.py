@@ -36,6 +36,7 @@ def current_ratings_of(ratings: DataFrame) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's latest rating of each movie."""
     return current_ratings_of(read_table(spark, data_dir, "ratings"))
 
 
@@ -70,6 +71,7 @@ def run_append_ratings(ratings: DataFrame, lines: DataFrame, out_path: str) -> J
 
 
 def append_drop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings table with the drops' new ratings appended once, written and read back."""
     w = Warehouse(spark, data_dir)
     run = run_append_ratings(w.ratings, w.dat_lines, f"{new_work_dir(spark, 'ratings-merged')}/ratings")
     return spark.read.schema(RATINGS).parquet(run.paths["ratings"])
@@ -96,6 +98,7 @@ def run_upsert_users(users: DataFrame, lines: DataFrame, out_path: str, conflict
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users table with the drops' profile lines applied in drop order, written and read back."""
     w = Warehouse(spark, data_dir)
     work = new_work_dir(spark, "users-merged")
     run = run_upsert_users(w.users, w.dat_lines, f"{work}/users", f"{work}/conflicts")
@@ -113,6 +116,7 @@ def upsert_movies_from(movies: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def upsert_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog with the drops' movie lines applied in drop order, written and read back."""
     w = Warehouse(spark, data_dir)
     out = f"{new_work_dir(spark, 'catalog-merged')}/movies"
     upsert_movies_from(w.movies, w.dat_lines).write.mode("errorifexists").parquet(out)
@@ -163,6 +167,7 @@ def ratings_quality(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the ratings table breaking each data rule."""
     w = Warehouse(spark, data_dir)
     return ratings_quality(w.ratings, w.users, w.movies)
 
@@ -195,6 +200,7 @@ def read_ratings_by_month(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings written partitioned by year and month of rating, and read back."""
     path = f"{new_work_dir(spark, 'ratings-by-month')}/ratings"
     write_ratings_by_month(read_table(spark, data_dir, "ratings"), path)
     return read_ratings_by_month(spark, path)
@@ -212,6 +218,7 @@ def catalog_duplicates(movies: DataFrame) -> DataFrame:
 
 
 def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids the catalog lists more than once, with their entries."""
     return catalog_duplicates(read_table(spark, data_dir, "movies"))
 
 
@@ -228,6 +235,7 @@ def orphans(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFram
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings naming an unknown account or an uncatalogued movie, counted per id."""
     w = Warehouse(spark, data_dir)
     return orphans(w.ratings, w.users, w.movies)
 
@@ -239,6 +247,7 @@ def unrated(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies that no rating names."""
     w = Warehouse(spark, data_dir)
     return unrated(w.ratings, w.movies)
 
@@ -269,4 +278,5 @@ def invalid_profiles(users: DataFrame) -> DataFrame:
 
 
 def invalid_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User rows breaking the profile rules, with every broken rule."""
     return invalid_profiles(read_table(spark, data_dir, "users"))

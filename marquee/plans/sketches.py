@@ -22,6 +22,7 @@ def distinct_raters_estimate(ratings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie from a mergeable sketch."""
     return distinct_raters_estimate(read_table(spark, data_dir, "ratings"))
 
 
@@ -32,6 +33,7 @@ def rating_quantiles(ratings: DataFrame) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile rating per movie."""
     return rating_quantiles(read_table(spark, data_dir, "ratings"))
 
 
@@ -41,6 +43,7 @@ def frequent_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies drawing at least one percent of all ratings, found with bounded memory."""
     return frequent_movies(read_table(spark, data_dir, "ratings"))
 
 
@@ -59,4 +62,5 @@ def monthly_raters_estimate(ratings: DataFrame) -> DataFrame:
 
 
 def approx_monthly_active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raters per month and for all time from merged sketches."""
     return monthly_raters_estimate(read_table(spark, data_dir, "ratings"))

@@ -28,6 +28,7 @@ def daily_trending(events: DataFrame, k: int = 10, guest: int = GUEST_ACCOUNT) -
 
 
 def stream_daily_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies with the most distinct raters per UTC day of the event stream."""
     return daily_trending(read_table(spark, data_dir, "rating_events"))
 
 
@@ -45,6 +46,7 @@ def lateness_buckets(events: DataFrame) -> DataFrame:
 
 
 def stream_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events arrive, per ingest day and lateness bucket."""
     return lateness_buckets(read_table(spark, data_dir, "rating_events"))
 
 
@@ -63,4 +65,5 @@ def client_activity(events: DataFrame) -> DataFrame:
 
 
 def stream_client_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activity per client app in the event stream, redeliveries dropped."""
     return client_activity(read_table(spark, data_dir, "rating_events"))
