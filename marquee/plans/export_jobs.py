@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,15 +127,17 @@ def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
     movie.  Result: ``id<TAB>avg`` in rank order.
     """
     spark = rating_lines.sparkSession
-    fields = _fields(rating_lines, "ratings", 4)
-    parsed = fields.select(parse_long(_field(1)).alias("movie_id"), parse_double(_field(2)).alias("rating"))
-    ok = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    totals = X.lines_of_kind(rating_lines, "ratings").select(split_fields("line").alias("_f")).select(
+    checked = X.lines_of_kind(rating_lines, "ratings").select(split_fields("line").alias("_f")).select(
         (F.size("_f") == 4).alias("count_ok"),
-        (parse_long(_field(1)).isNotNull() & parse_double(_field(2)).isNotNull()).alias("numbers_ok"))
-    dropped = totals.agg(F.count_if(~F.col("count_ok")).alias("field_count"),
-                         F.count_if(F.col("count_ok") & ~F.col("numbers_ok")).alias("bad_number")).first()
-    stats = (parsed.where(ok).groupBy("movie_id")
+        parse_long(_field(1)).alias("movie_id"), parse_double(_field(2)).alias("rating"))
+    count_ok = F.col("count_ok")
+    numbers_ok = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
+    # The drop counts are gathered while the stage is written, like job
+    # counters, instead of by a second pass over the lines.
+    dropped = Observation("dropped_rating_lines")
+    parsed = checked.observe(dropped, F.count_if(~count_ok).alias("field_count"),
+                             F.count_if(count_ok & ~numbers_ok).alias("bad_number"))
+    stats = (parsed.where(count_ok & numbers_ok).groupBy("movie_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
              .where(F.col("n") >= min_ratings)
              .select("movie_id", (F.col("s") / F.col("n")).alias("avg_rating")))
@@ -143,8 +145,9 @@ def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
     staged = read_tab_text(spark, stage_path, TOP_RATED_STAGE)
     best = top_k(staged, "avg_rating", "movie_id", k)
     sink_tab_text(best, out_path, "movie_id", ["avg_rating"], order=[F.desc("avg_rating"), F.asc("movie_id")])
+    counts = dropped.get
     return JobRun({"stage": stage_path, "result": out_path},
-                  {"dropped_field_count": dropped["field_count"], "dropped_bad_number": dropped["bad_number"]})
+                  {"dropped_field_count": counts["field_count"], "dropped_bad_number": counts["bad_number"]})
 
 
 def top_rated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,21 @@ def test_most_rated_job_writes_layouts(spark, tmp_path):
     assert result == ["1\tAlpha: Part II, The (1990)::2", "9\tnull::1", "10\tUnrated (1993)::0"]
     stage = sorted(r.value for r in spark.read.text(run.paths["stage"]).collect())
     assert stage == sorted(["10\t10::Unrated (1993)::0", "1\t1::Alpha: Part II, The (1990)::2", "9\t9::null::1"])
+
+
+def test_top_rated_job_counts_dropped_lines(spark, tmp_path):
+    # Made-up export lines for the test: two good lines, a short one, a trailing separator,
+    # a non-numeric rating, an empty movie id and a line of another kind.
+    lines = spark.createDataFrame(
+        [("d/2010-04-01/ratings-0.dat", 1, "1::7::5::1000"),
+         ("d/2010-04-01/ratings-0.dat", 2, "2::7::4::1001"),
+         ("d/2010-04-01/ratings-0.dat", 3, "3::7::4"),
+         ("d/2010-04-01/ratings-0.dat", 4, "3::7::4::"),
+         ("d/2010-04-01/ratings-0.dat", 5, "4::7::five::1002"),
+         ("d/2010-04-01/ratings-0.dat", 6, "5::::3::1003"),
+         ("d/2010-04-01/movies-0.dat", 1, "7::Gamma (1990)")],
+        "file_name string, line_no bigint, line string")
+    run = export_jobs.run_top_rated(lines, str(tmp_path / "stage"), str(tmp_path / "result"), min_ratings=1)
+    assert run.counts == {"dropped_field_count": 2, "dropped_bad_number": 2}
+    result = spark.read.text(str(tmp_path / "result")).collect()
+    assert [r.value for r in result] == ["7\t4.5"]
