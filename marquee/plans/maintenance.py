@@ -7,7 +7,7 @@ running one again on its own output changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,10 +64,10 @@ def append_drop_ratings_to(ratings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def run_append_ratings(ratings: DataFrame, lines: DataFrame, out_path: str) -> JobRun:
     """Write the merged ratings table; reports how many rows the drops added."""
-    added = new_drop_ratings(ratings, lines)
+    added_rows = Observation("drop_ratings_added")
+    added = new_drop_ratings(ratings, lines).observe(added_rows, F.count(F.lit(1)).alias("rows_added"))
     ratings.unionByName(added).write.mode("errorifexists").parquet(out_path)
-    n_added = ratings.sparkSession.read.parquet(out_path).count() - ratings.count()
-    return JobRun({"ratings": out_path}, {"rows_added": n_added})
+    return JobRun({"ratings": out_path}, {"rows_added": added_rows.get["rows_added"]})
 
 
 def append_drop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,14 @@ def test_append_is_idempotent(spark, root):
     assert merged.count() > ratings.count()
 
 
+def test_append_reports_rows_added(spark, root, tmp_path):
+    data_dir = f"{root}/odd"
+    ratings = read_table(spark, data_dir, "ratings")
+    run = maintenance.run_append_ratings(ratings, read_table(spark, data_dir, "dat_lines"), str(tmp_path / "r"))
+    written = spark.read.parquet(run.paths["ratings"]).count()
+    assert run.counts["rows_added"] == written - ratings.count() > 0
+
+
 def test_upsert_users(spark, root):
     data_dir = f"{root}/odd"
     users = read_table(spark, data_dir, "users")
