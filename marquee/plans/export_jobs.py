@@ -37,44 +37,53 @@ class JobRun:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def _fields(lines: DataFrame, kind: str, n: int) -> DataFrame:
-    """Lines of one kind with exactly ``n`` fields, as ``_f``."""
-    return (X.lines_of_kind(lines, kind).select(split_fields("line").alias("_f"))
-            .where(F.size("_f") == n))
-
-
 def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
+def _parsed(lines: DataFrame, kind: str, n: int, fields: dict[str, Column], required) -> DataFrame:
+    """Typed rows of the lines of one kind with ``n`` fields whose ``required`` values parse.
+
+    Each line is split and parsed once, into a zero- or one-element array
+    that is then unpacked.  A plain filter on the parsed columns would be
+    pushed below the projection by the optimizer, repeating the split and
+    every parse for each condition.
+    """
+    row = F.struct(*[value.alias(name) for name, value in fields.items()])
+    kept = F.filter(F.when(F.size("_f") == n, F.array(row)).otherwise(F.array()),
+                    lambda r: _all_present(r, required))
+    return X.lines_of_kind(lines, kind).select(split_fields("line").alias("_f")).select(F.inline(kept))
+
+
+def _all_present(row: Column, names) -> Column:
+    out = F.lit(True)
+    for name in names:
+        out = out & row[name].isNotNull()
+    return out
+
+
 def rating_movie_ids(lines: DataFrame) -> DataFrame:
     """Movie id of every rating line with 4 fields whose movie id parses."""
-    return (_fields(lines, "ratings", 4).select(parse_long(_field(1)).alias("movie_id"))
-            .where(F.col("movie_id").isNotNull()))
+    return _parsed(lines, "ratings", 4, {"movie_id": parse_long(_field(1))}, ["movie_id"])
 
 
 def catalog_lines(lines: DataFrame) -> DataFrame:
     """``(movie_id, title, genres)`` of every catalog line with 3 fields whose id parses."""
-    return (_fields(lines, "movies", 3)
-            .select(parse_long(_field(0)).alias("movie_id"), _field(1).alias("title"), _field(2).alias("genres"))
-            .where(F.col("movie_id").isNotNull()))
+    return _parsed(lines, "movies", 3, {"movie_id": parse_long(_field(0)), "title": _field(1),
+                                        "genres": _field(2)}, ["movie_id"])
 
 
 def rating_values(lines: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rating)`` of rating lines with 4 fields whose three numbers parse."""
-    return (_fields(lines, "ratings", 4)
-            .select(parse_long(_field(0)).alias("user_id"), parse_long(_field(1)).alias("movie_id"),
-                    parse_double(_field(2)).alias("rating"))
-            .where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()))
+    return _parsed(lines, "ratings", 4, {"user_id": parse_long(_field(0)), "movie_id": parse_long(_field(1)),
+                                         "rating": parse_double(_field(2))}, ["user_id", "movie_id", "rating"])
 
 
 def user_profiles(lines: DataFrame) -> DataFrame:
     """``(user_id, age, occupation_code)`` of user lines with 5 fields whose numbers parse."""
-    return (_fields(lines, "users", 5)
-            .select(parse_long(_field(0)).alias("user_id"), parse_int(_field(2)).alias("age"),
-                    parse_int(_field(3)).alias("occupation_code"))
-            .where(F.col("user_id").isNotNull() & F.col("age").isNotNull()
-                   & F.col("occupation_code").isNotNull()))
+    return _parsed(lines, "users", 5, {"user_id": parse_long(_field(0)), "age": parse_int(_field(2)),
+                                       "occupation_code": parse_int(_field(3))},
+                   ["user_id", "age", "occupation_code"])
 
 
 # --- most rated, from export lines ---------------------------------------------

@@ -44,41 +44,42 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(file_kind("file_name") == kind)
 
 
-def _checked(lines: DataFrame, kind: str) -> DataFrame:
-    """Adds ``_fields``, parsed columns of the layout and the rejection reason."""
+def _layout_values(kind: str, fields: Column) -> tuple[list[Column], Column]:
+    """The parsed columns of one line layout and the rejection reason (null when accepted)."""
     layout = LINE_LAYOUTS[kind]
-    fields = split_fields(F.col("line"))
-    df = lines.withColumn("_fields", fields)
     values = []
     numeric_ok = []
     for i, (name, kind_type) in enumerate(layout):
-        raw = F.get(F.col("_fields"), i)
+        raw = F.get(fields, i)
         if kind_type is None:
             values.append(raw.alias(name))
         else:
             parsed = PARSERS[kind_type](raw)
             values.append(parsed.alias(name))
             numeric_ok.append(parsed.isNotNull())
-    count_ok = F.size("_fields") == len(layout)
     all_ok = numeric_ok[0]
     for ok in numeric_ok[1:]:
         all_ok = all_ok & ok
-    reason = (F.when(~count_ok, F.lit("field_count"))
+    reason = (F.when(F.size(fields) != len(layout), F.lit("field_count"))
               .when(~all_ok, F.lit("bad_number")))
-    return df.select("*", *values, reason.alias("_reason"))
+    return values, reason
 
 
 def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no")) -> DataFrame:
     """Accepted lines of one kind as typed rows; repeated lines each kept.
 
     ``lines`` must hold ``file_name`` and ``line``; columns in ``keep`` that it
-    has are carried in front of the parsed fields.
+    has are carried in front of the parsed fields.  Each line is split and
+    parsed once, into a zero- or one-element array that is then unpacked; a
+    filter on the rejection reason would be pushed below the projection by
+    the optimizer and repeat the split and every parse.
     """
-    layout_cols = [name for name, _ in LINE_LAYOUTS[kind]]
     carried = [c for c in keep if c in lines.columns]
-    return (_checked(lines_of_kind(lines, kind), kind)
-            .where(F.col("_reason").isNull())
-            .select(*carried, *layout_cols))
+    values, reason = _layout_values(kind, F.col("_fields"))
+    row = F.struct(*[F.col(c) for c in carried], *values)
+    accepted = F.when(reason.isNull(), F.array(row)).otherwise(F.array())
+    return (lines_of_kind(lines, kind).select(*carried, split_fields(F.col("line")).alias("_fields"))
+            .select(F.inline(accepted)))
 
 
 def scan_rating_lines(lines: DataFrame) -> DataFrame:
