@@ -139,10 +139,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line of the three kinds that its scan rejects, with kind and reason.
 
-    Each line of a known kind is either accepted by its scan or listed here once.
+    Each line of a known kind is either accepted by its scan or listed here
+    once.  The reason is computed once per line and the rejected lines are
+    unpacked from a zero- or one-element array, so no filter on the reason
+    is pushed below it to repeat the parsing.
     """
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "line", "kind", "reason"))
+    row = F.struct("file_name", "line_no", "line", "kind", "reason")
+    rejected = F.when(F.col("reason").isNotNull(), F.array(row)).otherwise(F.array())
+    return classify_lines(lines).select(F.inline(rejected))
 
 
 def line_counts_per_file(lines: DataFrame) -> DataFrame:
