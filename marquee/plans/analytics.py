@@ -183,6 +183,32 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_ratings") / total)
 
 
+def rating_polarization(ratings: DataFrame, min_ratings: int = 40) -> DataFrame:
+    """How divided each movie's audience is.
+
+    Over the counted ratings of movies with at least ``min_ratings`` of
+    them: mean, sample standard deviation, the shares of low (1 to 2 stars)
+    and high (4 to 5 stars) ratings, and ``polarization`` = twice the
+    smaller of the two shares, which is 1 when half the ratings are low and
+    half high and 0 when either side is empty.  One aggregation per movie,
+    combined map-side.
+    """
+    r = F.col("rating")
+    stats = (_rated(ratings).groupBy("movie_id")
+             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(r).alias("avg_rating"),
+                  F.stddev_samp(r).alias("stddev_rating"),
+                  F.count_if(r.between(1, 2)).alias("_low"), F.count_if(r.between(4, 5)).alias("_high"))
+             .where(F.col("n_ratings") >= min_ratings))
+    low, high = F.col("_low") / F.col("n_ratings"), F.col("_high") / F.col("n_ratings")
+    return stats.select("movie_id", "n_ratings", "avg_rating", "stddev_rating", low.alias("share_low"),
+                        high.alias("share_high"), (2 * F.least(low, high)).alias("polarization"))
+
+
+def movie_rating_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each well-rated movie's ratings between low and high stars, to find divisive titles."""
+    return rating_polarization(read_table(spark, data_dir, "ratings"))
+
+
 def rating_histogram_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings of each star value per movie, with its share of the movie's ratings."""
     return rating_histogram(read_table(spark, data_dir, "ratings"))
