@@ -387,6 +387,30 @@ def user_centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return centered_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def rating_bias(ratings: DataFrame) -> DataFrame:
+    """How harsh or generous each account rates compared with everyone else.
+
+    Over current 1 to 5 star ratings: for each of an account's movies that
+    some other account also rated, its rating minus the mean of the other
+    accounts' ratings of the movie (the movie's totals less this rating).
+    Per account: those pairs, its mean rating over them and the mean
+    difference, ``bias``.  Movie totals are one aggregation; each pair meets
+    its movie's totals in one join.
+    """
+    current = centered_ratings(ratings).select("user_id", "movie_id", "rating")
+    movie_totals = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    others_mean = (F.col("_s") - F.col("rating")) / (F.col("_n") - 1)
+    return (current.join(movie_totals, "movie_id").where(F.col("_n") > 1)
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
+                 F.avg(F.col("rating") - others_mean).alias("bias")))
+
+
+def account_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the mean gap between its ratings and other accounts' means of the same movies."""
+    return rating_bias(read_table(spark, data_dir, "ratings"))
+
+
 def genre_affinities(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How much each account likes each genre relative to its own scale.
 
