@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, license_scan, mixing, near_duplicates, repeated_passages, toxicity
+from marquee.llm import byte_bpe, license_scan, mixing, near_duplicates, nearest, repeated_passages, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,8 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document."""
     return byte_bpe.token_digests(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty nearest vectors of every twentieth vector."""
+    return nearest.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
