@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, license_scan, mixing, near_duplicates, nearest, repeated_passages, toxicity
+from marquee.llm import byte_bpe, license_scan, mixing, near_duplicates, nearest, page_text, repeated_passages, toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty nearest vectors of every twentieth vector."""
     return nearest.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
