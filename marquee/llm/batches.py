@@ -23,12 +23,12 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8_000_000):
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered for repeated words up to a bound on memory."""
+    """64-bit hash of each word, equal to Spark's ``xxhash64``, remembered for repeated words up to a bound on memory."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= MAX_KNOWN_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = xxhash.xxh64_intdigest(word, 42)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

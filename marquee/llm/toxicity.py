@@ -69,47 +69,52 @@ def word_column(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORDS), lambda w: w != "")
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on rows ``(doc_id, text, toxic)``."""
-    rows = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = rows.select("doc_id", F.col("toxic").cast("int").alias("y"), word_column(F.col("text")).alias("w"),
-                       (F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0).alias("for_curve")).persist()
+def fit(labelled: DataFrame) -> Model:
+    """Fit on rows ``(doc_id, text, toxic)``; the driver receives counts by word hash, never texts."""
+    rows = labelled.where("toxic is not null").select(
+        "doc_id", F.col("toxic").cast("int").alias("y"), word_column(F.col("text")).alias("w"),
+        (F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5)) == 0).alias("for_curve"))
+    edge = F.array(F.xxhash64(F.lit("")))
+    hashes = F.transform("w", lambda w: F.xxhash64(w))
     pairs = (rows.where("not for_curve").select("y", F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit("")), F.col("w")).alias("a"), F.concat("w", F.array(F.lit(""))).alias("b"))).alias("p"))
+        F.concat(edge, hashes).alias("a"), F.concat(hashes, edge).alias("b"))).alias("p"))
         .groupBy("p.a", "p.b", "y").count().persist())
-    known = WordHashes()
-    of = lambda column: known.of([v.encode() for v in column])
-    right = pairs.groupBy("b", "y").agg(F.count("*").alias("n")).toPandas()
-    left = pairs.groupBy("a", "y").agg(F.sum("count").alias("total"),
-                                       F.sum(F.least("count", F.lit(DISCOUNT))).alias("left")).toPandas()
-    often = pairs.where(F.col("count") > DISCOUNT).toPandas()
-    words = np.unique(np.concatenate([of(right.b), of(left.a)])) if len(right) else np.zeros(0, np.uint64)
+
+    def columns(counts: DataFrame) -> list[np.ndarray]:
+        return [c.to_numpy() for c in counts.toArrow().columns]
+
+    right, right_y, right_n = columns(pairs.groupBy("b", "y").agg(F.count("*").alias("n")))
+    left, left_y, left_total, left_small = columns(pairs.groupBy("a", "y").agg(
+        F.sum("count").alias("total"), F.sum(F.least("count", F.lit(DISCOUNT))).alias("small")))
+    often_a, often_b, often_y, often_n = columns(pairs.where(F.col("count") > DISCOUNT))
+    pairs.unpersist()
+    right, left, often_a, often_b = (h.view(np.uint64) for h in (right, left, often_a, often_b))
+    words = np.unique(np.concatenate([right, left]))
     n = len(words)
-    neighbours, weight = np.zeros((2, n + 1)), np.ones((2, n + 1))
-    neighbours[right.y, find(words, of(right.b))] = right.n
+    neighbours, totals, weight = np.zeros((2, n + 1)), np.zeros((2, n + 1)), np.ones((2, n + 1))
+    neighbours[right_y, find(words, right)] = right_n
     shared = (neighbours.sum(0) + 0.5) / (neighbours.sum() + 0.5 * (n + 1))
     total = np.maximum(neighbours.sum(1, keepdims=True), 1)
     kept = np.maximum(neighbours - DISCOUNT, 0) / total
     backoff = kept + (1 - kept.sum(1, keepdims=True)) * shared
-    weight[left.y, find(words, of(left.a))] = (left.left + DISCOUNT) / (left.total + DISCOUNT)
-    hashes = pair_hash(of(often.a), of(often.b))
+    at = find(words, left)
+    totals[left_y, at] = left_total
+    weight[left_y, at] = (left_small + DISCOUNT) / (left_total + DISCOUNT)
+    hashes = pair_hash(often_a, often_b)
     keys = np.unique(hashes)
     seen = np.zeros((2, len(keys) + 1))
-    totals = dict(zip(zip(left.a, left.y), left.total))
-    seen[often.y, find(keys, hashes)] = [(c - DISCOUNT) / (totals[a, y] + DISCOUNT) for a, c, y in zip(often.a, often["count"], often.y)]
+    seen[often_y, find(keys, hashes)] = (often_n - DISCOUNT) / (totals[often_y, find(words, often_a)] + DISCOUNT)
     model = Model(words, backoff, weight, keys, seen)
     curve = rows.where("for_curve").select("y", F.array_join("w", " ").alias("text"))
-    fit_curve(model, scored(curve, model, "y", "int").toPandas())
-    pairs.unpersist()
-    rows.unpersist()
+    fit_curve(model, *columns(scored(curve, model, "y", "int")))
     return model
 
 
-def fit_curve(model: Model, points) -> None:
+def fit_curve(model: Model, labels: np.ndarray, passages: np.ndarray) -> None:
     """Logistic curve from passage scores to labels, with a small ridge; a single class leaves the curve as it is."""
-    if len(set(points.y)) < 2:
+    if len(set(labels)) < 2:
         return
-    x, y, w = np.stack([points.passage, np.ones(len(points))], 1), points.y.to_numpy(), np.array([1.0, 0.0])
+    x, y, w = np.stack([passages, np.ones(len(passages))], 1), labels, np.array([1.0, 0.0])
     step = np.linalg.inv(x.T @ x / 4 + 0.01 * np.eye(2))  # bounds the curvature, so no step overshoots
     for _ in range(2000):
         p = 1 / (1 + np.exp(-(x @ w)))
