@@ -30,11 +30,11 @@ class Centroids:
         rng = np.random.default_rng(7)
         self.at = sample[rng.choice(len(sample), min(lists, len(sample)), replace=False)].astype(np.float64)
         for _ in range(8):
-            nearest = self.distances(sample).argmin(1)
+            nearest = np.concatenate([self.distances(sample[i:i + 1000]).argmin(1) for i in range(0, len(sample), 1000)])
             for i in range(len(self.at)):
                 if (own := nearest == i).any():
                     self.at[i] = sample[own].mean(0)
-        self.links = self.distances(self.at).argsort(1)[:, :16]
+        self.links = np.concatenate([self.distances(self.at[i:i + 1000]).argsort(1)[:, :16] for i in range(0, len(self.at), 1000)])
         self.entries = np.arange(0, len(self.at), max(1, len(self.at) // 64))
 
     def distances(self, x: np.ndarray) -> np.ndarray:
