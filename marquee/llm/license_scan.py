@@ -41,10 +41,11 @@ NOTICES = {
 def scan_licenses(docs: DataFrame, least: float = 0.8, drift: int = 3) -> DataFrame:
     """One row per document with its license phrases and notices; ``score`` is the best share of a template found."""
     spark = docs.sparkSession
-    pairs = [(text, label, text in PHRASES, len(words) - 1, i, words[i], words[i + 1])
+    names = ["template", "label", "phrase", "n_pairs", "at", "a", "b"]
+    pairs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, (text, label, text in PHRASES, len(words) - 1, i, words[i], words[i + 1]))])
              for text, label in {**PHRASES, **NOTICES}.items() for words in [text.split()] for i in range(len(words) - 1)]
-    templates = spark.createDataFrame(pairs, "template string, label string, phrase boolean, n_pairs int, at int, a string, b string")
-    templates = templates.withColumn("gram", F.xxhash64("a", "b"))
+    # A row for each word pair of the templates above, whatever the size of the corpus, so every task gets the whole table.
+    templates = F.broadcast(spark.range(1).select(F.inline(F.array(*pairs))).withColumn("gram", F.xxhash64("a", "b")))
     text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
     words = F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
     base = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("w"))
