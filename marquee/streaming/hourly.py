@@ -55,8 +55,12 @@ def with_prior_max(batch: DataFrame, carried_us: int | None) -> DataFrame:
 
 
 def hourly_movie_counts(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str,
-                        lateness_hours: int = 24, max_files_per_trigger: int = 1000):
-    """Run the stream over everything available; returns the finished query."""
+                        lateness_hours: int = 24):
+    """Run the stream over everything available; returns the finished query.
+
+    All new files form one micro-batch.  One ingest batch is spread over many
+    files, so a cut between files would judge events against later ones.
+    """
     lateness_us = lateness_hours * HOUR_US
     accepted_dir, progress_dir, windows_dir = f"{out_dir}/accepted", f"{out_dir}/progress", f"{out_dir}/windows"
 
@@ -107,7 +111,7 @@ def hourly_movie_counts(spark: SparkSession, events_dir: str, out_dir: str, chec
             write_batch_partition(final, windows_dir, batch_id)
         write_batch_partition(spark.createDataFrame([(new_max,)], "max_us bigint"), progress_dir, batch_id)
 
-    writer = event_stream(spark, events_dir, max_files_per_trigger).writeStream.foreachBatch(process)
+    writer = event_stream(spark, events_dir, None).writeStream.foreachBatch(process)
     return run_available(writer, checkpoint_dir)
 
 

@@ -18,9 +18,12 @@ SESSION_GAP = "30 minutes"
 
 
 def user_sessions(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str,
-                  allowed_lateness: str = "7 days", max_files_per_trigger: int = 1000):
-    """Run the stream over everything available in the event table; returns the finished query."""
-    events = event_stream(spark, events_dir, max_files_per_trigger).withWatermark("event_time", allowed_lateness)
+                  allowed_lateness: str = "7 days"):
+    """Run the stream over everything available in the event table; returns the finished query.
+
+    All new files form one micro-batch, so the watermark never passes events of files ingested together.
+    """
+    events = event_stream(spark, events_dir, None).withWatermark("event_time", allowed_lateness)
     sessions = (real_events_after_watermark(events)
                 .groupBy("user_id", F.session_window("event_time", SESSION_GAP).alias("session"))
                 .agg(F.count(F.lit(1)).alias("n_events"), F.size(F.collect_set("movie_id")).alias("n_movies"))

@@ -11,12 +11,12 @@ from marquee.schemas import RATING_EVENTS
 HEARTBEAT = "heartbeat"
 
 
-def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of rating events from the files of a folder, oldest files first."""
-    return (spark.readStream.schema(RATING_EVENTS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(source_dir))
+def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream of rating events from the files of a folder, oldest files first; None takes all new files at once."""
+    reader = spark.readStream.schema(RATING_EVENTS).option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def real_events(df: DataFrame) -> DataFrame:
