@@ -48,8 +48,10 @@ def running_totals_over_keys(stats: DataFrame, key: str, category: str, sums, ca
     sums = list(sums)
     seg = F.struct(F.col(key).alias("_key"), *[F.col(c) for c in carry]).alias("_seg")
     keyed = stats.select(seg, category, *sums)
-    every_key = keyed.select(F.array_sort(F.collect_set("_seg"))).scalar()
-    spread = (keyed.withColumn("_all", every_key)
+    # The sums keep the subquery's columns equal to those used below, so that both read one shuffle of ``stats``.
+    every_key = keyed.select(F.struct(F.array_sort(F.collect_set("_seg")).alias("keys"), F.count(category).alias("n"),
+                                      *[F.sum(c).alias(c) for c in sums])).scalar()
+    spread = (keyed.withColumn("_all", every_key["keys"])
               .select(F.explode(F.filter("_all", lambda k: k["_key"] >= F.col("_seg")["_key"])).alias("_seg"),
                       category, *sums))
     totals = spread.groupBy("_seg", category).agg(*[F.sum(c).alias(c) for c in sums])

@@ -48,3 +48,10 @@ def test_ratings_scan_is_pruned_and_filtered(spark, root):
 def test_aggregation_is_partial_before_the_shuffle(spark, root):
     text = formatted(warehouse.most_rated_movies(spark, f"{root}/sf0.001"))
     assert "partial_count" in text
+
+
+def test_cumulative_ranking_reads_the_ratings_once(spark, root):
+    df = warehouse.genre_preferences_cumulative(spark, f"{root}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("ReusedExchange") >= 1 and final.count("/ratings.parquet") <= 1
