@@ -233,6 +233,30 @@ def genre_preferences_cumulative_job(spark: SparkSession, data_dir: str) -> Data
     return read_delimited_text(spark, run.paths["result"], GENRE_RESULT, free=2)
 
 
+# --- the reports from files ------------------------------------------------------
+
+def most_rated_from_files(spark: SparkSession, ratings_path: str, movies_path: str, stage_path: str, out_path: str,
+                          k: int = 10) -> JobRun:
+    """:func:`run_most_rated` over a ratings file and a movies file (or folders of them) of any name."""
+    return run_most_rated(X.read_export_files(spark, ratings_path, "ratings"),
+                          X.read_export_files(spark, movies_path, "movies"), stage_path, out_path, k)
+
+
+def top_rated_from_files(spark: SparkSession, ratings_path: str, stage_path: str, out_path: str,
+                         k: int = 20, min_ratings: int = 40) -> JobRun:
+    """:func:`run_top_rated` over a ratings file (or a folder of them) of any name."""
+    return run_top_rated(X.read_export_files(spark, ratings_path, "ratings"), stage_path, out_path, k, min_ratings)
+
+
+def genre_preferences_from_files(spark: SparkSession, ratings_path: str, users_path: str, movies_path: str,
+                                 occupations: DataFrame, work_dir: str, cumulative: bool = False) -> JobRun:
+    """:func:`run_genre_preferences` over a ratings, a users and a movies file (or folders of them) of any name."""
+    lines = X.read_export_files(spark, ratings_path, "ratings")
+    for path, kind in ((users_path, "users"), (movies_path, "movies")):
+        lines = lines.unionByName(X.read_export_files(spark, path, kind))
+    return run_genre_preferences(lines, occupations, work_dir, cumulative)
+
+
 # --- scans and quarantine -------------------------------------------------------
 
 def scan_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,16 +32,25 @@ def drop_date(col="file_name") -> Column:
     return F.regexp_extract(c, _DROP_DATE, 1)
 
 
-def read_export_files(spark: SparkSession, paths) -> DataFrame:
-    """Read export text files as (file_name, line) rows, one per line."""
+def read_export_files(spark: SparkSession, paths, kind: str | None = None) -> DataFrame:
+    """Read export text files as (file_name, line) rows, one per line.
+
+    With ``kind`` every line is of that kind, whatever its file is called.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+    lines = (spark.read.text(paths)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+    return lines if kind is None else lines.withColumn("kind", F.lit(kind))
+
+
+def line_kind(lines: DataFrame) -> Column:
+    """The kind of each line: its ``kind`` column if there is one, else by its file name."""
+    return F.col("kind") if "kind" in lines.columns else file_kind("file_name")
 
 
 def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     """The lines of one file kind."""
-    return lines.where(file_kind("file_name") == kind)
+    return lines.where(line_kind(lines) == kind)
 
 
 def _layout_values(kind: str, fields: Column) -> tuple[list[Column], Column]:
@@ -65,19 +74,27 @@ def _layout_values(kind: str, fields: Column) -> tuple[list[Column], Column]:
     return values, reason
 
 
-def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no")) -> DataFrame:
+def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no"), on_error: str = "drop") -> DataFrame:
     """Accepted lines of one kind as typed rows; repeated lines each kept.
 
     ``lines`` must hold ``file_name`` and ``line``; columns in ``keep`` that it
     has are carried in front of the parsed fields.  Each line is split and
     parsed once, into a zero- or one-element array that is then unpacked; a
     filter on the rejection reason would be pushed below the projection by
-    the optimizer and repeat the split and every parse.
+    the optimizer and repeat the split and every parse.  Lines with another
+    number of fields are dropped; so are those with a bad number, unless
+    ``on_error`` is ``"fail"``, which ends the job with the line.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error is 'drop' or 'fail', not {on_error!r}")
     carried = [c for c in keep if c in lines.columns]
     values, reason = _layout_values(kind, F.col("_fields"))
     row = F.struct(*[F.col(c) for c in carried], *values)
-    accepted = F.when(reason.isNull(), F.array(row)).otherwise(F.array())
+    accepted = F.when(reason.isNull(), F.array(row))
+    if on_error == "fail":
+        bad = F.concat(F.lit(f"bad number in a line of {kind}: "), F.concat_ws("::", "_fields"))
+        accepted = accepted.when(reason == "bad_number", F.raise_error(bad))
+    accepted = accepted.otherwise(F.array())
     return (lines_of_kind(lines, kind).select(*carried, split_fields(F.col("line")).alias("_fields"))
             .select(F.inline(accepted)))
 
@@ -94,22 +111,19 @@ def scan_movie_lines(lines: DataFrame) -> DataFrame:
     return scan_lines(lines, "movies")
 
 
-def scan_ratings(spark: SparkSession, path) -> DataFrame:
+def scan_ratings(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
     """Rating rows from `::` text files (user_id, movie_id, rating, ts)."""
-    return scan_lines(read_export_files(spark, path).withColumn(
-        "file_name", F.lit("ratings-text.dat")), "ratings", keep=())
+    return scan_lines(read_export_files(spark, path, "ratings"), "ratings", keep=(), on_error=on_error)
 
 
-def scan_users(spark: SparkSession, path) -> DataFrame:
+def scan_users(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
     """Profile rows from `::` text files (user_id, gender, age, occupation_code, zip)."""
-    return scan_lines(read_export_files(spark, path).withColumn(
-        "file_name", F.lit("users-text.dat")), "users", keep=())
+    return scan_lines(read_export_files(spark, path, "users"), "users", keep=(), on_error=on_error)
 
 
-def scan_movies(spark: SparkSession, path) -> DataFrame:
+def scan_movies(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
     """Catalog rows from `::` text files (movie_id, title, genres); titles may hold commas and single colons."""
-    return scan_lines(read_export_files(spark, path).withColumn(
-        "file_name", F.lit("movies-text.dat")), "movies", keep=())
+    return scan_lines(read_export_files(spark, path, "movies"), "movies", keep=(), on_error=on_error)
 
 
 def _reason_for_kind(kind: str, fields: Column) -> Column:
@@ -125,7 +139,7 @@ def _reason_for_kind(kind: str, fields: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines of the three kinds with ``kind`` and ``reason`` (null when accepted), in one scan."""
-    kind = file_kind("file_name")
+    kind = line_kind(lines)
     fields = split_fields(F.col("line"))
     reason = None
     for k in KINDS:
