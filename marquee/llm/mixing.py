@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from marquee.session import shared_dir
 
 CELL = ["mix_source", "mix_lang", "mix_topic"]
+# So many cells go to every task whole; more are joined by a shuffle.
+MAX_BROADCAST_CELLS = 100_000
 
 
 def topic(text: Column) -> Column:
@@ -29,10 +31,12 @@ def topic(text: Column) -> Column:
 
 
 def with_cells(docs: DataFrame) -> DataFrame:
+    """Each document whole, as ``row``, beside its cell and tokens, so that no column of its own can clash."""
     text = F.coalesce("text", F.lit(""))
     tokens = F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1
-    return (docs.withColumn("mix_source", F.coalesce("source", F.lit(""))).withColumn("mix_lang", F.coalesce("lang", F.lit("")))
-            .withColumn("mix_topic", topic(text)).withColumn("mix_tokens", tokens.cast("double")))
+    value = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit(""))  # a null differs from an empty string
+    return docs.select(F.struct("*").alias("row"), value("source").alias("mix_source"), value("lang").alias("mix_lang"),
+                       topic(text).alias("mix_topic"), tokens.cast("double").alias("mix_tokens"))
 
 
 def rake(docs: DataFrame, budget: float = 0.9, flatten: float = 0.9, rounds: int = 10) -> DataFrame:
@@ -56,6 +60,8 @@ def rake(docs: DataFrame, budget: float = 0.9, flatten: float = 0.9, rounds: int
 
 def mix(docs: DataFrame) -> DataFrame:
     """The documents sampled to the raked weights, with their own columns."""
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    return (with_cells(docs).join(rake(docs).drop("tokens"), CELL).where(draw < F.col("mix_share"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    draw = F.pmod(F.xxhash64("row.doc_id", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
+    shares = rake(docs).drop("tokens").checkpoint()
+    if shares.count() <= MAX_BROADCAST_CELLS:
+        shares = F.broadcast(shares)
+    return with_cells(docs).join(shares, CELL).where(draw < F.col("mix_share")).select("row.*")

@@ -21,3 +21,11 @@ def test_marginals_meet_their_targets(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert mixing.mix(empty).count() == 0
+
+
+def test_own_columns_survive_clashing_names(spark):
+    df = spark.range(200).selectExpr("id doc_id", "'a b' text", "'en' lang", "if(id % 2 = 0, null, '') source", "id mix_source", "-id mix_share", "'x' row")
+    kept = mixing.mix(df)
+    assert kept.columns == df.columns
+    assert kept.subtract(df).count() == 0 and 100 < kept.count() < 200
+    assert mixing.rake(df).count() == 2
