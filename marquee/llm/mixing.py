@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee.session import shared_dir
 
 CELL = ["mix_source", "mix_lang", "mix_topic"]
-# So many cells go to every task whole; more are joined by a shuffle.
+# So many cells are raked in one task and go to every task whole; more are shuffled.
 MAX_BROADCAST_CELLS = 100_000
 
 
@@ -42,19 +42,25 @@ def with_cells(docs: DataFrame) -> DataFrame:
 def rake(docs: DataFrame, budget: float = 0.9, flatten: float = 0.9, rounds: int = 10) -> DataFrame:
     """Per cell its tokens and the calibrated share of them to keep."""
     shared_dir(docs.sparkSession)
-    cells = with_cells(docs).groupBy(*CELL).agg(F.sum("mix_tokens").alias("tokens"))
+    cells = with_cells(docs).groupBy(*CELL).agg(F.sum("mix_tokens").alias("tokens")).checkpoint()
+    small = cells.count() <= MAX_BROADCAST_CELLS
+    if small:  # windows over one partition need no shuffle
+        cells = cells.coalesce(1)
     for name in CELL:
-        shares = cells.groupBy(name).agg(F.sum("tokens").alias("t"))
-        flat = shares.withColumn("flat", F.pow("t", F.lit(flatten)))
-        sums = flat.agg(F.sum("flat").alias("flat"), F.sum("t").alias("t")).first()
-        factor = budget * (sums["t"] or 0) / (sums["flat"] or 1)
-        cells = cells.join(flat.select(name, (F.col("flat") * factor).alias(f"want_{name}")), name)
-    cells = cells.withColumn("keep", F.col("tokens") * budget).checkpoint()
+        cells = cells.withColumn(f"want_{name}", F.sum("tokens").over(Window.partitionBy(name)))
+    # A value's flattened share, spread over its cells by their tokens, adds up to the sum over values.
+    flat = [F.sum(F.col("tokens") * F.pow(f"want_{name}", F.lit(flatten - 1))) for name in CELL]
+    total, *sums = cells.agg(F.sum("tokens"), *flat).first()
+    for name, of_all in zip(CELL, sums):
+        cells = cells.withColumn(f"want_{name}", F.pow(f"want_{name}", F.lit(flatten)) * (budget * (total or 0) / (of_all or 1)))
+    cells = cells.withColumn("keep", F.col("tokens") * budget)
     for _ in range(rounds):
         for name in CELL:
             now = F.sum("keep").over(Window.partitionBy(name))
             cells = cells.withColumn("keep", F.least("tokens", F.col("keep") * F.col(f"want_{name}") / now))
         cells = cells.checkpoint()
+        if small:
+            cells = cells.coalesce(1)
     return cells.select(*CELL, "tokens", (F.col("keep") / F.col("tokens")).alias("mix_share"))
 
 
