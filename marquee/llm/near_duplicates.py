@@ -6,9 +6,11 @@ a hashed table of fixed size over all documents, and scaled to 0.5..1, so that a
 large group of copies cannot argue its own shingles away.  Shingles are dealt
 to bins by hash; a consistent weighted sample is drawn in every bin and empty
 bins borrow from others, which gives a signature in one pass over the text.
-Texts that agree on a band of bins are compared with two representatives of
-the band and with their neighbour in signature order, by exact weighted
-Jaccard similarity of the whole texts.
+Texts that agree on a band of bins are compared by exact weighted Jaccard
+similarity of the whole texts: in small bands all pairs, in large ones first
+each text with two representatives and a neighbour in signature order.  What
+these links leave apart in a large band is then compared pair by pair in blocks
+of bounded size, so that no link depends on the order of ids.
 
 Equal texts form one class without comparison.  Null and empty texts have no
 shingles: each such row is its own class, as is a row with a null id, which is
@@ -21,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +33,10 @@ from marquee.llm.groups import connected
 from marquee.session import shared_dir
 
 SHINGLE, LEAST, BINS, ROWS = 5, 0.8, 42, 3
+# Of texts as alike as LEAST, all but a few in a million agree on two fifths of their bins.
+AGREE = 0.4 * BINS
+# Bands of up to FEW texts give all pairs as rows; larger ones are cut into blocks of about BLOCK texts and BLOCK * CHARS characters.
+FEW, BLOCK, CHARS = 16, 1000, 10_000
 WORD_BINS = 1 << 14
 MIX = [np.uint64(v) for v in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -140,6 +147,75 @@ def verified(pairs: DataFrame, docs: DataFrame, weights: np.ndarray) -> DataFram
     return pairs.join(one, "a").join(other, "b").select("a", "b", "ta", "tb").mapInArrow(tasks, "a long, b long")
 
 
+def likely(asked: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """Which pairs agree on enough bins to be near duplicates."""
+    s, t = np.stack(asked["signature"]), np.stack(rows["signature"])
+    agree = np.zeros((len(s), len(t)), np.uint8)
+    for i in range(BINS):
+        agree += s[:, i, None] == t[:, i]
+    return agree >= AGREE
+
+
+def dealt(members: DataFrame) -> DataFrame:
+    """``members(band, first, group, size)`` in cells ``(band, v, q)`` where all pairs of a band from two groups meet.
+
+    Texts outside the largest group of their band ask (``asks``) all texts of the
+    band, so a band with few of them is copied few times however large it is.
+    """
+    per_group = members.groupBy("band", "group").agg(F.sum("size").alias("size"))
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    bands = (per_group.groupBy("band").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
+             .where("all > most").select("band", "main", blocks(F.col("all")).alias("nv"), blocks(F.col("all") - F.col("most")).alias("nq")))
+    own = lambda n: F.pmod(F.xxhash64("first"), F.col(n)).cast("int")
+    cell = lambda v, q, asks: F.struct(v.alias("v"), q.alias("q"), F.lit(asks).alias("asks"))
+    held = F.transform(F.sequence(F.lit(0), F.col("nq") - 1), lambda q: cell(own("nv"), q, False))
+    asking = F.transform(F.sequence(F.lit(0), F.col("nv") - 1), lambda v: cell(v, own("nq"), True))
+    cells = F.when(F.col("group") == F.col("main"), held).otherwise(F.concat(held, asking))
+    return members.join(bands, "band").select(*members.columns, F.explode(cells).alias("cell")).select(*members.columns, "cell.*")
+
+
+def missing_links(members: DataFrame, copies: DataFrame, docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links ``(a, b)`` that join the groups of ``members(band, first, group)`` wherever two texts of a band are near duplicates."""
+    def promising(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, held = rows[rows.asks], rows[~rows.asks]
+        if not len(asked) or not len(held):
+            return rows[["band", "first"]][:0]
+        pairs = likely(asked, held) & (asked.group.to_numpy()[:, None] != held.group.to_numpy())
+        return pd.concat([asked[pairs.any(1)], held[pairs.any(0)]])[["band", "first"]]
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        asked, held, out = rows[rows.asks], rows[~rows.asks], []
+        if len(asked) and len(held):
+            known, pairs = WordHashes(), likely(asked, held)
+            mine, theirs = asked.group.to_numpy().copy(), held.group.to_numpy().copy()
+            made = [shingles(known.of(t.lower().split()), weights) for t in held.text]
+            starts = np.cumsum([0] + [len(h) for h, _ in made[:-1]])
+            every, at = np.unique(np.concatenate([h for h, _ in made]), return_inverse=True)
+            weight, sums, counts = np.concatenate([w for _, w in made]), np.array([w.sum() for _, w in made]), np.array([len(h) for h, _ in made])
+            for i, (a, text) in enumerate(zip(asked["first"], asked.text)):
+                if not (pairs[i] & (theirs != mine[i])).any():
+                    continue
+                h, w = shingles(known.of(text.lower().split()), weights)
+                own = np.zeros(len(every))
+                _, x, y = np.intersect1d(every, h, assume_unique=True, return_indices=True)
+                own[x] = w[y]
+                both = np.add.reduceat(np.minimum(own[at], weight), starts)
+                shared = np.add.reduceat((own[at] > 0).astype(np.int64), starts)
+                near = pairs[i] & ((both >= LEAST * (w.sum() + sums - both)) | (shared >= LEAST * (len(h) + counts - shared)))
+                for j in np.flatnonzero(near):
+                    if (old := theirs[j]) != mine[i]:
+                        out.append((a, held["first"].iat[j]))
+                        new = mine[i]
+                        mine[mine == old], theirs[theirs == old] = new, new
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    signed = members.withColumn("size", F.lit(1.0)).join(copies.select("first", "signature"), "first")
+    found = dealt(signed).groupBy("band", "v", "q").applyInPandas(promising, "band long, first long").distinct()
+    texts = docs.select(F.col("doc_id").alias("first"), F.col("text").cast("binary").alias("text"))
+    open_ = signed.join(found, ["band", "first"], "left_semi").join(texts, "first").withColumn("size", 1 + F.length("text") / CHARS).checkpoint()
+    return dealt(open_).groupBy("band", "v", "q").applyInPandas(linked, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for each distinct id; the class is named by its smallest id."""
     shared_dir(docs.sparkSession)
@@ -148,27 +224,37 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     made = signatures(docs, weights).checkpoint()
     copies = made.where("signature is not null").groupBy("text_key").agg(
         F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature")).checkpoint()
-    bands = copies.select("first", "signature", F.explode(F.transform(
+    bands = copies.select("first", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BINS // ROWS - 1)),
         lambda i: F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS)))).alias("band"))
-    ends = (bands.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high"))
-    met = bands.join(ends, "band")
+    ends = bands.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("n")).where("low < high")
+    met = bands.join(ends, "band").checkpoint()
+    few = met.where(F.col("n") <= FEW).groupBy("band").agg(F.sort_array(F.collect_set("first")).alias("ids"))
+    pair = lambda x, y: F.struct(x.alias("a"), y.alias("b"))
+    small = few.select(F.inline(F.flatten(F.transform("ids", lambda x, i: F.transform(F.slice("ids", i + 2, FEW), lambda y: pair(x, y))))))
+    large = met.where(F.col("n") > FEW)
     order = Window.partitionBy("band", F.pmod("first", F.lit(64))).orderBy("signature", "first")
-    near = (met.withColumn("previous", F.lag("first").over(order))
+    near = (large.join(copies.select("first", "signature"), "first").withColumn("previous", F.lag("first").over(order))
             .select("first", F.explode(F.array("low", "high", "previous")).alias("other")))
     pairs = (near.where("other is not null and first <> other")
-             .select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct())
+             .select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).union(small).distinct())
     one, other = copies.select(F.col("first").alias("a"), F.col("signature").alias("sa")), copies.select(F.col("first").alias("b"), F.col("signature").alias("sb"))
     agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    # Of texts as alike as LEAST, all but a few in a million agree on two fifths of their bins.
-    pairs = pairs.join(one, "a").join(other, "b").withColumn("agree", agree).where(F.col("agree") >= 0.4 * BINS).select("a", "b", "agree").checkpoint()
+    pairs = pairs.join(one, "a").join(other, "b").withColumn("agree", agree).where(F.col("agree") >= AGREE).select("a", "b", "agree").checkpoint()
     best = pairs.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b")
     links = verified(best, docs, weights).checkpoint()
     groups = connected(links)
     left, right = groups.toDF("a", "ga"), groups.toDF("b", "gb")
     apart = (pairs.join(left, "a", "left").join(right, "b", "left").where("ga is null or gb is null or ga <> gb")
              .select("a", "b").join(best, ["a", "b"], "left_anti"))
-    groups = connected(links.union(verified(apart, docs, weights)))
+    links = links.union(verified(apart, docs, weights)).checkpoint()
+    groups = connected(links)
+    if not large.isEmpty():
+        members = (large.select("band", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
+                   .select("band", "first", F.coalesce("group", "first").alias("group")).checkpoint())
+        missing = missing_links(members, copies, docs, weights).checkpoint()
+        if not missing.isEmpty():
+            groups = connected(links.union(missing))
     classes = (copies.select("text_key", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
                .select("text_key", F.coalesce("group", "first").alias("class_id")))
     return (made.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("text_key")).alias("text_key"))
