@@ -3,8 +3,10 @@
 Centroids are fitted on a bounded sample.  Every vector joins the lists of its
 nearest centroid and of others almost as near, so that vectors on a boundary
 are found from either side.  A query looks up centroids in a neighbour graph
-held in memory and searches the lists whose distance is within a ratio of the
-nearest.  Long lists are cut into blocks of bounded size, searched by separate
+held in memory and searches the nearest lists.  How many is measured: a bounded
+set of queries is compared with the whole table, and the number grows until their
+lists hold the wanted share of the true neighbours.  Queries whose lists hold
+fewer than ``k`` other ids search further ones.  Long lists are cut into blocks of bounded size, searched by separate
 tasks.  One more coordinate makes the greatest inner product the least distance.
 
 Vectors that are null, zero, of another length than most or that hold null or
@@ -19,8 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import shared_dir
+
 SAMPLE, PER_LIST, MOST_LISTS, BLOCK = 20_000, 1000, 4096, 4000
-REPLICA_RATIO, REPLICAS, SEARCH_RATIO, SEARCHED = 1.05, 3, 1.4, 24
+REPLICA_RATIO, REPLICAS, TRIED, RECALL = 1.05, 3, 100, 0.99
 
 
 class Centroids:
@@ -44,7 +48,7 @@ class Centroids:
         """For each vector the nearest centroids within the ratio, by walking the graph from fixed entries."""
         out = []
         for v in x:
-            known = {int(i): float(((self.at[i] - v) ** 2).sum()) for i in self.entries}
+            known = dict(zip(self.entries.tolist(), ((self.at[self.entries] - v) ** 2).sum(1).tolist()))
             opened: set[int] = set()
             while todo := [i for i in sorted(known, key=known.get)[:most] if i not in opened]:
                 opened.update(todo)
@@ -54,10 +58,61 @@ class Centroids:
             out.append([i for i in best if known[i] <= ratio ** 2 * known[best[0]] + 1e-12])
         return out
 
+    def to_search(self, x: np.ndarray, most: int, held: np.ndarray, k: int) -> list[list[int]]:
+        """For each vector the nearest ``most`` lists, and more until they hold over ``k`` of the ids counted in ``held``."""
+        if most >= len(self.at):
+            return [list(range(len(self.at)))] * len(x)
+        out = self.search(x, most, np.inf)
+        for i, found in enumerate(out):
+            if held[found].sum() <= k:
+                order = self.distances(x[i:i + 1])[0].argsort()
+                enough = np.searchsorted(held[order].cumsum(), k, "right") + 1
+                out[i] = sorted({*found, *order[:enough].tolist()})
+        return out
+
+
+def best(queries: np.ndarray, own: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int):
+    """For each query the rows of ``x`` with its ``k`` best distinct ids other than its own, and their scores."""
+    repeated = len(np.unique(ids)) < len(ids)
+    for start in range(0, len(queries), 500):
+        scores = queries[start:start + 500] @ x.T
+        scores[own[start:start + 500, None] == ids] = -np.inf
+        for s in scores:
+            at = np.arange(len(s)) if repeated or len(s) <= k else np.flatnonzero(s >= np.partition(s, -k)[-k])
+            at = at[np.lexsort((ids[at], -s[at]))]
+            if repeated:
+                at = at[np.sort(np.unique(ids[at], return_index=True)[1])]
+            at = at[np.isfinite(s[at])][:k]
+            yield at, s[at]
+
+
+def lists_needed(placed: DataFrame, tried: pd.DataFrame, flat, centroids: Centroids, held: np.ndarray, k: int) -> int:
+    """The number of lists to search for ``RECALL`` of the true neighbours of the tried queries, found by comparing them with all rows."""
+    asking, queries = tried.id.to_numpy(), np.stack(tried.v)
+
+    def compare(batches):
+        for b in batches:
+            if len(b):
+                for q, (at, scores) in zip(asking, best(queries, asking, np.stack(b.v), b.id.to_numpy(), k)):
+                    yield pd.DataFrame({"query_id": q, "vec_id": b.id.to_numpy()[at], "score": scores, "lists": b.lists.to_numpy()[at]})
+
+    near = placed.select("id", "v", "lists").mapInPandas(compare, "query_id long, vec_id long, score double, lists array<int>")
+    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max_by("lists", "score").alias("lists"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "lists").toPandas()
+    searched = 1
+    while searched < len(centroids.at):
+        own = dict(zip(asking, map(set, centroids.to_search(flat(tried.v), searched, held, k))))
+        if sum(not own[q].isdisjoint(lists) for q, lists in zip(near.query_id, near.lists)) >= RECALL * len(near):
+            break
+        searched += 1 + searched // 8
+    return searched
+
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for every row that ``is_query`` selects, against all rows."""
     spark = vectors.sparkSession
+    shared_dir(spark)
     schema = "query_id long, vec_id long, score double"
     v = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("asks"))
     good = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
@@ -75,16 +130,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     def place(batches):
         for b in batches:
             b["lists"] = centroids.value.search(lifted(b.v, b.norm2), REPLICAS, REPLICA_RATIO) if len(b) else []
-            yield b[["id", "v", "lists"]]
+            yield b[["id", "v", "asks", "lists"]]
+
+    placed = v.select("id", "v", "norm2", "asks").mapInPandas(place, "id long, v array<double>, asks boolean, lists array<int>").checkpoint()
+    # Each id counts in one list, so that the sum over lists is never more than the ids they hold.
+    homes = placed.groupBy("id").agg(F.min(F.col("lists")[0]).alias("list")).groupBy("list").count().toPandas()
+    held = np.bincount(homes["list"], homes["count"], len(centroids.value.at))
+    flat = lambda x: np.column_stack([np.stack(x), np.zeros(len(x))])
+    tried = placed.where("asks").orderBy(F.xxhash64("id"), "id").limit(TRIED).select("id", "v").toPandas().drop_duplicates("id")
+    searched = lists_needed(placed, tried, flat, centroids.value, held, k) if len(tried) else 1
 
     def ask(batches):
         for b in batches:
-            b["lists"] = centroids.value.search(lifted(b.v, 0 * b.norm2 + longest), SEARCHED, SEARCH_RATIO) if len(b) else []
+            b["lists"] = centroids.value.to_search(flat(b.v), searched, held, k) if len(b) else []
             yield b[["id", "v", "lists"]]
 
-    kind = "id long, v array<double>, lists array<int>"
-    posted = v.select("id", "v", "norm2").mapInPandas(place, kind).select("id", "v", F.explode("lists").alias("list"))
-    asked = v.where("asks").select("id", "v", "norm2").mapInPandas(ask, kind).select("id", "v", F.explode("lists").alias("list"))
+    posted = placed.select("id", "v", F.explode("lists").alias("list"))
+    asked = placed.where("asks").select("id", "v").mapInPandas(ask, "id long, v array<double>, lists array<int>").select("id", "v", F.explode("lists").alias("list"))
 
     def blocks(rows: DataFrame) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
@@ -100,17 +162,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        x, ids, out = np.stack(rows.v), rows.id.to_numpy(), []
-        for start in range(0, len(queries), 500):
-            part = queries.iloc[start:start + 500]
-            scores = np.stack(part.v) @ x.T
-            scores[part.id.to_numpy()[:, None] == ids] = -np.inf
-            for q, s in zip(part.id, scores):
-                top = np.lexsort((ids, -s))[:k]
-                out.append(pd.DataFrame({"query_id": q, "vec_id": ids[top], "score": s[top]})[np.isfinite(s[top])])
-        return pd.concat(out)
-
-    found = left.groupBy("list", "bv", "bq").cogroup(right.groupBy("list", "bv", "bq")).applyInPandas(search, schema).distinct()
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ids, asking = rows.id.to_numpy(), queries.id.to_numpy()
+        found = list(best(np.stack(queries.v), asking, np.stack(rows.v), ids, k))
+        return pd.DataFrame({"query_id": np.repeat(asking, [len(at) for at, _ in found]), "vec_id": ids[np.concatenate([at for at, _ in found])],
+                             "score": np.concatenate([s for _, s in found])})
+
+    found = left.groupBy("list", "bv", "bq").cogroup(right.groupBy("list", "bv", "bq")).applyInPandas(search, schema)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
