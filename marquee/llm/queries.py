@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import byte_bpe, license_scan, mixing, near_duplicates, nearest, page_text, repeated_passages, toxicity
+from marquee.llm import (byte_bpe, license_scan, mixing, near_duplicates, nearest, page_text, repeated_passages,
+                         toxicity, url_filter, vector_codes)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_text.extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule and verdict of every page's url."""
+    return url_filter.judge(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def vector_codes_of_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every vector."""
+    return vector_codes.encode(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
