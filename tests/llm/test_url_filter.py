@@ -38,7 +38,7 @@ def test_standing_equals_dense_iteration(spark):
     links = np.zeros((n, n))
     for i, name in enumerate(names):
         for p in range(3):
-            to = rng.choice([j for j in range(n) if (i % 4 == 0) == names[j].endswith("net")], 3)
+            to = rng.choice(n, 3)
             links[i, np.unique(to)] += 1
             tags = "".join(f'<p>x<A class=b\nHREF="//{names[j].upper()}/q">y</a><a href="/local">' for j in to)
             pages.append((i * 3 + p, f"http://{name}/{'fr' if p else 'en'}/", tags + "<a href='https://unknown.example/'>"))
@@ -62,7 +62,14 @@ def test_standing_equals_dense_iteration(spark):
         assert abs(got[name].trust - trust) < 0.01 and abs(got[name].distrust - distrust) < 0.01
         if got[name].rule is None and abs(distrust - trust - 0.15) > 0.01:
             assert got[name].verdict == ("block" if distrust - trust > 0.15 else "allow")
-    assert {r.verdict for r in got.values() if r.rule is None} == {"allow", "block"}
+
+
+def test_host_that_links_to_blocked_hosts_is_blocked(spark):
+    urls = {"a.net": "", "b.net": "", "spam.com": "//a.net //b.net", "good.com": "//spam.com //fine.org", "fine.org": "//good.com", "mixed.com": "//a.net //fine.org"}
+    pages = [(i, f"http://{host}/fr/" if host == "fine.org" else f"http://{host}/", " ".join(f'<a href="{x}">' for x in to.split()))
+             for i, (host, to) in enumerate(urls.items())]
+    got = {r.host: r.verdict for r in url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {"a.net": "block", "b.net": "block", "spam.com": "block", "good.com": "allow", "fine.org": "allow", "mixed.com": "allow"}
 
 
 def test_given_pages_and_empty_table(spark):
