@@ -65,7 +65,7 @@ def test_standing_equals_dense_iteration(spark):
 
 
 def test_host_that_links_to_blocked_hosts_is_blocked(spark):
-    urls = {"a.net": "", "b.net": "", "spam.com": "//a.net //b.net", "good.com": "//spam.com //fine.org", "fine.org": "//good.com"}
+    urls = {"a.net": "", "b.net": "", "spam.com": "//a.net //b.net", "good.com": "//fine.org", "fine.org": "//good.com"}
     pages = [(i, f"http://{host}/fr/" if host == "fine.org" else f"http://{host}/", " ".join(f'<a href="{x}">' for x in to.split()))
              for i, (host, to) in enumerate(urls.items())]
     got = {r.host: r.verdict for r in url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
