@@ -12,12 +12,13 @@ the files, not the lineage, carry the data from one step to the next.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions import age_band, genre_pieces, parse_double, parse_int, parse_long, split_fields
+from marquee.functions import ADULT_AGE, age_band, genre_pieces, parse_double, parse_int, parse_long, split_fields
 from marquee.operators.fields import filter_adults
 from marquee.operators.joins import join_counts_catalog, lookup_occupation
 from marquee.operators.ranking import top_k
@@ -41,49 +42,74 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i)
 
 
-def _parsed(lines: DataFrame, kind: str, n: int, fields: dict[str, Column], required) -> DataFrame:
-    """Typed rows of the lines of one kind with ``n`` fields whose ``required`` values parse.
+class BadNumbers(ValueError):
+    """Lines with the right number of fields hold ``n_lines`` times a number that the report uses and that does not parse."""
+
+    def __init__(self, n_lines: int):
+        super().__init__(f"{n_lines} lines hold a number that does not parse")
+        self.n_lines = n_lines
+
+
+def _rows(lines: DataFrame, kind: str, n: int, fields: dict[str, Column]) -> DataFrame:
+    """Values of the lines of one kind with ``n`` fields; numbers that do not parse are null.
 
     Each line is split and parsed once, into a zero- or one-element array
     that is then unpacked.  A plain filter on the parsed columns would be
     pushed below the projection by the optimizer, repeating the split and
     every parse for each condition.
     """
-    row = F.struct(*[value.alias(name) for name, value in fields.items()])
-    kept = F.filter(F.when(F.size("_f") == n, F.array(row)).otherwise(F.array()),
-                    lambda r: _all_present(r, required))
-    return X.lines_of_kind(lines, kind).select(split_fields("line").alias("_f")).select(F.inline(kept))
+    row = F.array(F.struct(*[value.alias(name) for name, value in fields.items()]))
+    return X.lines_of_kind(lines, kind).select(split_fields("line").alias("_f")).select(
+        F.inline(F.when(F.size("_f") == n, row).otherwise(F.array())))
+
+
+def _without_bad(on_error: str, *tables: tuple[DataFrame, Column]) -> list[DataFrame]:
+    """Each table without the rows that its condition calls bad; with ``on_error="fail"`` any such row is an error.
+
+    The check comes first and reads only what it needs, so a failing run writes nothing.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error is 'drop' or 'fail', not {on_error!r}")
+    if on_error == "fail" and (n := sum(rows.where(bad).count() for rows, bad in tables)):
+        raise BadNumbers(n)
+    return [rows.where(~bad) for rows, bad in tables]
+
+
+def _any_null(*names: str) -> Column:
+    return reduce(Column.__or__, [F.col(name).isNull() for name in names])
 
 
-def _all_present(row: Column, names) -> Column:
-    out = F.lit(True)
-    for name in names:
-        out = out & row[name].isNotNull()
-    return out
+def _id(i: int, ids: str) -> Column:
+    """An id field as a number, or with ``ids="string"`` as written, so that ``07`` is not ``7``."""
+    return parse_long(_field(i)) if ids == "bigint" else _field(i)
 
 
-def rating_movie_ids(lines: DataFrame) -> DataFrame:
-    """Movie id of every rating line with 4 fields whose movie id parses."""
-    return _parsed(lines, "ratings", 4, {"movie_id": parse_long(_field(1))}, ["movie_id"])
+def _with_ids(schema: T.StructType, ids: str) -> T.StructType:
+    """A stage's schema with its movie ids of the given type."""
+    return T.StructType([T.StructField(f.name, T.StringType()) if ids == "string" and f.name.startswith("movie_id") else f
+                         for f in schema.fields])
 
 
-def catalog_lines(lines: DataFrame) -> DataFrame:
-    """``(movie_id, title, genres)`` of every catalog line with 3 fields whose id parses."""
-    return _parsed(lines, "movies", 3, {"movie_id": parse_long(_field(0)), "title": _field(1),
-                                        "genres": _field(2)}, ["movie_id"])
+def rating_movie_ids(lines: DataFrame, ids: str = "bigint") -> tuple[DataFrame, Column]:
+    """Movie id of every rating line with 4 fields, and when it is bad."""
+    return _rows(lines, "ratings", 4, {"movie_id": _id(1, ids)}), _any_null("movie_id")
 
 
-def rating_values(lines: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, rating)`` of rating lines with 4 fields whose three numbers parse."""
-    return _parsed(lines, "ratings", 4, {"user_id": parse_long(_field(0)), "movie_id": parse_long(_field(1)),
-                                         "rating": parse_double(_field(2))}, ["user_id", "movie_id", "rating"])
+def catalog_lines(lines: DataFrame, ids: str = "bigint") -> tuple[DataFrame, Column]:
+    """``(movie_id, title, genres)`` of every catalog line with 3 fields, and when it is bad."""
+    return _rows(lines, "movies", 3, {"movie_id": _id(0, ids), "title": _field(1), "genres": _field(2)}), _any_null("movie_id")
 
 
-def user_profiles(lines: DataFrame) -> DataFrame:
-    """``(user_id, age, occupation_code)`` of user lines with 5 fields whose numbers parse."""
-    return _parsed(lines, "users", 5, {"user_id": parse_long(_field(0)), "age": parse_int(_field(2)),
-                                       "occupation_code": parse_int(_field(3))},
-                   ["user_id", "age", "occupation_code"])
+def rating_values(lines: DataFrame, ids: str = "bigint") -> tuple[DataFrame, Column]:
+    """``(user_id, movie_id, rating)`` of rating lines with 4 fields, and when they are bad."""
+    rows = _rows(lines, "ratings", 4, {"user_id": _id(0, ids), "movie_id": _id(1, ids), "rating": parse_double(_field(2))})
+    return rows, _any_null("user_id", "movie_id", "rating")
+
+
+def user_profiles(lines: DataFrame, ids: str = "bigint") -> tuple[DataFrame, Column]:
+    """``(user_id, age, occupation_code)`` of user lines with 5 fields, and when they are bad; a minor's occupation is not used."""
+    rows = _rows(lines, "users", 5, {"user_id": _id(0, ids), "age": parse_int(_field(2)), "occupation_code": parse_int(_field(3))})
+    return rows, _any_null("user_id", "age") | ((F.col("age") >= ADULT_AGE) & F.col("occupation_code").isNull())
 
 
 # --- most rated, from export lines ---------------------------------------------
@@ -95,17 +121,20 @@ MOST_RATED_RESULT = T.StructType([T.StructField("movie_id", T.LongType()), T.Str
 
 
 def run_most_rated(rating_lines: DataFrame, catalog: DataFrame, stage_path: str, out_path: str,
-                   k: int = 10) -> JobRun:
+                   k: int = 10, ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """Count rating lines per movie, join catalog titles, keep the k most rated.
 
+    The only numbers used are the ids, and with ``ids="string"`` not even those.
+
     Stage: ``id<TAB>id::title::count`` for every id in either input.
     Result: ``id<TAB>title::count`` in rank order, nulls written ``null``.
     """
     spark = rating_lines.sparkSession
-    counts = rating_movie_ids(rating_lines).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    table = join_counts_catalog(counts, catalog_lines(catalog).select("movie_id", "title"))
+    rated, titles = _without_bad(on_error, rating_movie_ids(rating_lines, ids), catalog_lines(catalog, ids))
+    counts = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    table = join_counts_catalog(counts, titles.select("movie_id", "title"))
     sink_tab_text(table, stage_path, "movie_id", ["movie_id", "title", "n_ratings"])
-    staged = read_tab_text(spark, stage_path, MOST_RATED_STAGE, free=1)
+    staged = read_tab_text(spark, stage_path, _with_ids(MOST_RATED_STAGE, ids), free=1)
     best = top_k(staged, "n_ratings", "movie_id", k)
     sink_tab_text(best, out_path, "movie_id", ["title", "n_ratings"],
                   order=[F.desc("n_ratings"), F.asc("movie_id")])
@@ -128,19 +157,20 @@ TOP_RATED_RESULT = T.StructType([T.StructField("movie_id", T.LongType()), T.Stru
 
 
 def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
-                  k: int = 20, min_ratings: int = 40) -> JobRun:
+                  k: int = 20, min_ratings: int = 40, ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """Mean rating per movie over rating lines, for movies with enough lines; the k best.
 
     Lines without 4 fields or with an unparsable movie id or rating are
-    dropped and counted.  Stage: ``id<TAB>id::avg`` for every qualifying
+    dropped and counted; with ``on_error="fail"`` the latter are an error.  Stage: ``id<TAB>id::avg`` for every qualifying
     movie.  Result: ``id<TAB>avg`` in rank order.
     """
     spark = rating_lines.sparkSession
     checked = X.lines_of_kind(rating_lines, "ratings").select(split_fields("line").alias("_f")).select(
         (F.size("_f") == 4).alias("count_ok"),
-        parse_long(_field(1)).alias("movie_id"), parse_double(_field(2)).alias("rating"))
+        _id(1, ids).alias("movie_id"), parse_double(_field(2)).alias("rating"))
     count_ok = F.col("count_ok")
     numbers_ok = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
+    _without_bad(on_error, (checked, count_ok & ~numbers_ok))
     # The drop counts are gathered while the stage is written, like job
     # counters, instead of by a second pass over the lines.
     dropped = Observation("dropped_rating_lines")
@@ -151,7 +181,7 @@ def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
              .where(F.col("n") >= min_ratings)
              .select("movie_id", (F.col("s") / F.col("n")).alias("avg_rating")))
     sink_tab_text(stats, stage_path, "movie_id", ["movie_id", "avg_rating"])
-    staged = read_tab_text(spark, stage_path, TOP_RATED_STAGE)
+    staged = read_tab_text(spark, stage_path, _with_ids(TOP_RATED_STAGE, ids))
     best = top_k(staged, "avg_rating", "movie_id", k)
     sink_tab_text(best, out_path, "movie_id", ["avg_rating"], order=[F.desc("avg_rating"), F.asc("movie_id")])
     counts = dropped.get
@@ -177,7 +207,8 @@ GENRE_RESULT = T.StructType([T.StructField("occupation", T.StringType()), T.Stru
                              T.StructField("top_genres", T.StringType())])
 
 
-def stage_genre_pairings(lines: DataFrame, occupations: DataFrame, stage1_path: str, stage2_path: str) -> DataFrame:
+def stage_genre_pairings(lines: DataFrame, occupations: DataFrame, stage1_path: str, stage2_path: str,
+                         ids: str = "bigint", on_error: str = "drop") -> DataFrame:
     """Write both stages of the genre report and return stage 2 as read back.
 
     Stage 1: ``band::occupation::movie::rating``, each rating line once per
@@ -185,13 +216,15 @@ def stage_genre_pairings(lines: DataFrame, occupations: DataFrame, stage1_path:
     each stage-1 row once per genre piece of each catalog line of its movie.
     """
     spark = lines.sparkSession
-    adults = filter_adults(user_profiles(lines))
+    ratings, profiles, catalog = _without_bad(on_error, rating_values(lines, ids), user_profiles(lines, ids), catalog_lines(lines, ids))
+    adults = filter_adults(profiles)
     segments = lookup_occupation(adults, occupations).select(
         "user_id", age_band("age").alias("age_band"), "occupation")
-    pairings = rating_values(lines).join(segments, "user_id").select("age_band", "occupation", "movie_id", "rating")
+    pairings = ratings.join(segments, "user_id").select("age_band", "occupation", "movie_id", "rating")
     sink_delimited_text(pairings, stage1_path)
-    stage1 = read_delimited_text(spark, stage1_path, PAIRING_STAGE, free=1)
-    pieces = catalog_lines(lines).select("movie_id", F.explode(genre_pieces("genres")).alias("genre"))
+    # An id given as text may start with the separator's character, an occupation's label never ends with it.
+    stage1 = read_delimited_text(spark, stage1_path, _with_ids(PAIRING_STAGE, ids), free=1 if ids == "bigint" else 2)
+    pieces = catalog.select("movie_id", F.explode(genre_pieces("genres")).alias("genre"))
     per_genre = stage1.join(pieces, "movie_id").select("genre", "age_band", "occupation", "rating")
     sink_delimited_text(per_genre, stage2_path)
     return read_delimited_text(spark, stage2_path, GENRE_STAGE, free=0)
@@ -204,14 +237,14 @@ def _genre_stats(stage2: DataFrame) -> DataFrame:
 
 
 def run_genre_preferences(lines: DataFrame, occupations: DataFrame, work_dir: str,
-                          cumulative: bool = False) -> JobRun:
+                          cumulative: bool = False, ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """The genre report from export lines: two stage folders and one sorted result file.
 
     ``cumulative`` ranks each segment on its own and all earlier segments'
     ratings, segments in key order, as the project's code computes it.
     """
     paths = {"stage1": f"{work_dir}/stage1", "stage2": f"{work_dir}/stage2", "result": f"{work_dir}/result"}
-    stats = _genre_stats(stage_genre_pairings(lines, occupations, paths["stage1"], paths["stage2"]))
+    stats = _genre_stats(stage_genre_pairings(lines, occupations, paths["stage1"], paths["stage2"], ids, on_error))
     report = R.genres_cumulative_from_stats(stats) if cumulative else R.genres_by_segment_from_stats(stats)
     sink_single_sorted_file(report, paths["result"], ["occupation", "age_band"], ["top_genres"])
     return JobRun(paths)
@@ -236,25 +269,26 @@ def genre_preferences_cumulative_job(spark: SparkSession, data_dir: str) -> Data
 # --- the reports from files ------------------------------------------------------
 
 def most_rated_from_files(spark: SparkSession, ratings_path: str, movies_path: str, stage_path: str, out_path: str,
-                          k: int = 10) -> JobRun:
+                          k: int = 10, ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """:func:`run_most_rated` over a ratings file and a movies file (or folders of them) of any name."""
     return run_most_rated(X.read_export_files(spark, ratings_path, "ratings"),
-                          X.read_export_files(spark, movies_path, "movies"), stage_path, out_path, k)
+                          X.read_export_files(spark, movies_path, "movies"), stage_path, out_path, k, ids, on_error)
 
 
 def top_rated_from_files(spark: SparkSession, ratings_path: str, stage_path: str, out_path: str,
-                         k: int = 20, min_ratings: int = 40) -> JobRun:
+                         k: int = 20, min_ratings: int = 40, ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """:func:`run_top_rated` over a ratings file (or a folder of them) of any name."""
-    return run_top_rated(X.read_export_files(spark, ratings_path, "ratings"), stage_path, out_path, k, min_ratings)
+    return run_top_rated(X.read_export_files(spark, ratings_path, "ratings"), stage_path, out_path, k, min_ratings, ids, on_error)
 
 
 def genre_preferences_from_files(spark: SparkSession, ratings_path: str, users_path: str, movies_path: str,
-                                 occupations: DataFrame, work_dir: str, cumulative: bool = False) -> JobRun:
+                                 occupations: DataFrame, work_dir: str, cumulative: bool = False,
+                                 ids: str = "bigint", on_error: str = "drop") -> JobRun:
     """:func:`run_genre_preferences` over a ratings, a users and a movies file (or folders of them) of any name."""
     lines = X.read_export_files(spark, ratings_path, "ratings")
     for path, kind in ((users_path, "users"), (movies_path, "movies")):
         lines = lines.unionByName(X.read_export_files(spark, path, kind))
-    return run_genre_preferences(lines, occupations, work_dir, cumulative)
+    return run_genre_preferences(lines, occupations, work_dir, cumulative, ids, on_error)
 
 
 # --- scans and quarantine -------------------------------------------------------

@@ -2,14 +2,17 @@
 
 Each file reads the warehouse tables as views under their own names.  The
 test suite runs these on DuckDB and compares them with the Spark plans.
+``{{name}}`` in a file stands for another file's SQL.
 """
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
     """The expected-result SQL of one query."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: load(used[1]), text)
 
 
 def available() -> list[str]:

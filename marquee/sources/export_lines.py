@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.text import PARSERS, split_fields
 from marquee.schemas import LINE_LAYOUTS
@@ -53,12 +54,24 @@ def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(line_kind(lines) == kind)
 
 
-def _layout_values(kind: str, fields: Column) -> tuple[list[Column], Column]:
-    """The parsed columns of one line layout and the rejection reason (null when accepted)."""
+def _columns_of(kind: str, schema: StructType | None) -> list[tuple[int, str, str | None]]:
+    """Position, name and type (None: text as written) of the columns to read from one line layout."""
     layout = LINE_LAYOUTS[kind]
+    if schema is None:
+        return [(i, name, kind_type) for i, (name, kind_type) in enumerate(layout)]
+    places = {name: i for i, (name, _) in enumerate(layout)}
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    wrong = [f"{name} {t}" for name, t in types.items() if name not in places or t not in ("string", *PARSERS)]
+    if wrong or not types:
+        raise ValueError(f"a {kind} line cannot be read as {', '.join(wrong) or 'no columns'}")
+    return [(places[name], name, None if t == "string" else t) for name, t in types.items()]
+
+
+def _layout_values(kind: str, fields: Column, schema: StructType | None = None) -> tuple[list[Column], Column]:
+    """The parsed columns of one line layout and the rejection reason (null when accepted)."""
     values = []
     numeric_ok = []
-    for i, (name, kind_type) in enumerate(layout):
+    for i, name, kind_type in _columns_of(kind, schema):
         raw = F.get(fields, i)
         if kind_type is None:
             values.append(raw.alias(name))
@@ -66,15 +79,16 @@ def _layout_values(kind: str, fields: Column) -> tuple[list[Column], Column]:
             parsed = PARSERS[kind_type](raw)
             values.append(parsed.alias(name))
             numeric_ok.append(parsed.isNotNull())
-    all_ok = numeric_ok[0]
-    for ok in numeric_ok[1:]:
+    all_ok = F.lit(True)
+    for ok in numeric_ok:
         all_ok = all_ok & ok
-    reason = (F.when(F.size(fields) != len(layout), F.lit("field_count"))
+    reason = (F.when(F.size(fields) != len(LINE_LAYOUTS[kind]), F.lit("field_count"))
               .when(~all_ok, F.lit("bad_number")))
     return values, reason
 
 
-def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no"), on_error: str = "drop") -> DataFrame:
+def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no"), on_error: str = "drop",
+               schema: StructType | str | None = None) -> DataFrame:
     """Accepted lines of one kind as typed rows; repeated lines each kept.
 
     ``lines`` must hold ``file_name`` and ``line``; columns in ``keep`` that it
@@ -84,11 +98,16 @@ def scan_lines(lines: DataFrame, kind: str, keep=("file_name", "line_no"), on_er
     the optimizer and repeat the split and every parse.  Lines with another
     number of fields are dropped; so are those with a bad number, unless
     ``on_error`` is ``"fail"``, which ends the job with the line.
+
+    ``schema`` picks the columns to read and their types: ``string`` (text as
+    written, so an id ``07`` is not ``7``), ``bigint``, ``int`` or ``double``.
+    Fields it leaves out are not parsed, so they cannot make a line bad.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error is 'drop' or 'fail', not {on_error!r}")
     carried = [c for c in keep if c in lines.columns]
-    values, reason = _layout_values(kind, F.col("_fields"))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    values, reason = _layout_values(kind, F.col("_fields"), schema)
     row = F.struct(*[F.col(c) for c in carried], *values)
     accepted = F.when(reason.isNull(), F.array(row))
     if on_error == "fail":
@@ -111,19 +130,19 @@ def scan_movie_lines(lines: DataFrame) -> DataFrame:
     return scan_lines(lines, "movies")
 
 
-def scan_ratings(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
+def scan_ratings(spark: SparkSession, path, on_error: str = "drop", schema: StructType | str | None = None) -> DataFrame:
     """Rating rows from `::` text files (user_id, movie_id, rating, ts)."""
-    return scan_lines(read_export_files(spark, path, "ratings"), "ratings", keep=(), on_error=on_error)
+    return scan_lines(read_export_files(spark, path, "ratings"), "ratings", keep=(), on_error=on_error, schema=schema)
 
 
-def scan_users(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
+def scan_users(spark: SparkSession, path, on_error: str = "drop", schema: StructType | str | None = None) -> DataFrame:
     """Profile rows from `::` text files (user_id, gender, age, occupation_code, zip)."""
-    return scan_lines(read_export_files(spark, path, "users"), "users", keep=(), on_error=on_error)
+    return scan_lines(read_export_files(spark, path, "users"), "users", keep=(), on_error=on_error, schema=schema)
 
 
-def scan_movies(spark: SparkSession, path, on_error: str = "drop") -> DataFrame:
+def scan_movies(spark: SparkSession, path, on_error: str = "drop", schema: StructType | str | None = None) -> DataFrame:
     """Catalog rows from `::` text files (movie_id, title, genres); titles may hold commas and single colons."""
-    return scan_lines(read_export_files(spark, path, "movies"), "movies", keep=(), on_error=on_error)
+    return scan_lines(read_export_files(spark, path, "movies"), "movies", keep=(), on_error=on_error, schema=schema)
 
 
 def _reason_for_kind(kind: str, fields: Column) -> Column:
