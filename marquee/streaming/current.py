@@ -1,113 +1,81 @@
 """Each user's current rating per movie, and running per-movie stats, kept up to date from the stream.
 
 The job reads the deduplicated event table (see :mod:`marquee.streaming.ingest`)
-as its stream.  Per (user_id, movie_id) the streaming state holds the winning event: the
-greatest event_time, ties by greatest event_id.  A late event changes the
-state only if it wins, so arrival order never changes the outcome, and a
-redelivery (same content) changes nothing.  Whenever a pair's winner changes
-the job emits the new and the previous winner; each micro-batch writes
-
-* the changed pairs to a keyed change log, where the latest batch of a pair
-  is its current row and a winning ``delete`` removes the pair, and
-* per-movie deltas of (count, sum) of current 1-5 star ratings, whose
-  running totals are the movie stats.
-
-Both are written as partitions of their micro-batch, so a replayed batch
-rewrites the same partition: restarts apply nothing twice.
+as its stream.  A keyed table holds the winning event of every (user_id,
+movie_id): the greatest event_time, ties by greatest event_id.  Each
+micro-batch is cut to one event per pair and merged into the table; a late event changes a pair
+only if it wins, so arrival order never changes the outcome.  A winning ``delete`` stays in the
+table, so that older ratings still lose to it, but readers do not see it.
+
+A second keyed table holds per-movie counts and sums.  Each micro-batch adds the
+difference between the touched part of the first table before and after it.
+
+Both updates are versions numbered by micro-batch, which read only earlier versions: a
+batch that is repeated after a failure applies nothing twice.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marquee.operators.latest import latest_per_key
-from marquee.streaming.source import event_stream, run_available, write_batch_partition
+from marquee.sources.keyed_table import KeyedTable
+from marquee.streaming.source import event_stream, run_available
 
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 
-STATE = T.StructType([
-    T.StructField("time_us", T.LongType()), T.StructField("event_id", T.LongType()),
-    T.StructField("action", T.StringType()), T.StructField("rating", T.DoubleType()),
-])
-
-CHANGE = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
-    T.StructField("time_us", T.LongType()), T.StructField("event_id", T.LongType()),
-    T.StructField("action", T.StringType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("old_action", T.StringType()), T.StructField("old_rating", T.DoubleType()),
-])
-
-
-def _winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the winning event of one (user_id, movie_id); emit a change when it moves."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        top = pdf.sort_values(["time_us", "event_id"]).iloc[-1]
-        cand = (int(top["time_us"]), int(top["event_id"]), top["action"],
-                None if pd.isna(top["rating"]) else float(top["rating"]))
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-            best = cand
-    if best is not None and best != old:
-        state.update(best)
-        yield pd.DataFrame([{
-            "user_id": int(key[0]), "movie_id": int(key[1]), "time_us": best[0], "event_id": best[1],
-            "action": best[2], "rating": best[3],
-            "old_action": None if old is None else old[2], "old_rating": None if old is None else old[3],
-        }])
-
-
-def _counted(action: str, rating: str):
-    return (F.col(action) == "rate") & F.col(rating).isin(VALID_STARS)
-
-
-def movie_deltas(changes: DataFrame) -> DataFrame:
-    """Per movie, the change in count and sum of current 1-5 star ratings."""
-    new_in, old_in = _counted("action", "rating"), _counted("old_action", "old_rating")
-    dn = F.when(new_in, 1).otherwise(0) - F.when(F.coalesce(old_in, F.lit(False)), 1).otherwise(0)
-    ds = (F.when(new_in, F.col("rating")).otherwise(0.0)
-          - F.when(F.coalesce(old_in, F.lit(False)), F.col("old_rating")).otherwise(0.0))
-    return changes.groupBy("movie_id").agg(F.sum(dn).alias("dn"), F.sum(ds).alias("ds"))
+
+def winners_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/current", "user_id bigint, movie_id bigint, event_time timestamp, event_id bigint, "
+                                                   "action string, rating double", ["user_id", "movie_id"])
+
+
+def stats_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/movie_stats", "movie_id bigint, n_ratings bigint, sum_rating double", ["movie_id"])
+
+
+def winning_events(events: DataFrame) -> DataFrame:
+    """The event that decides each pair."""
+    return latest_per_key(events, ["user_id", "movie_id"], [F.col("event_time"), F.col("event_id")],
+                          ["event_time", "event_id", "action", "rating"])
+
+
+def movie_totals(winners: DataFrame, sign: int) -> DataFrame:
+    """Each counted rating's part in its movie's count and sum."""
+    counted = winners.where((F.col("action") == "rate") & F.col("rating").isin(VALID_STARS))
+    return counted.select("movie_id", F.lit(sign).cast("bigint").alias("n_ratings"), (F.col("rating") * sign).alias("sum_rating"))
+
+
+def summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating"))
+
+
+def apply_events(winners: KeyedTable, stats: KeyedTable, events: DataFrame, version: int) -> None:
+    """Merge one micro-batch of events into both tables."""
+    events = events.where(F.col("action").isin("rate", "delete")).select(*winners.columns)
+    touched = winners.update(winning_events(events), lambda held, new: winning_events(held.unionByName(new)), version)
+    before, after = winners.read(version, touched), winners.read(version + 1, touched)
+    moved = summed(movie_totals(after, 1).unionByName(movie_totals(before, -1))).where("n_ratings <> 0 or sum_rating <> 0")
+    stats.update(moved, lambda held, new: summed(held.unionByName(new)), version)
 
 
 def track_current_ratings(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int = 1000):
     """Run the stream over everything available in the event table; returns the finished query."""
-    events = (event_stream(spark, events_dir, max_files_per_trigger)
-              .where(F.col("action").isin("rate", "delete"))
-              .select("user_id", "movie_id", F.unix_micros("event_time").alias("time_us"), "event_id",
-                      "action", "rating"))
-    changes = events.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _winner, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_partition(batch.drop("old_action", "old_rating"), f"{out_dir}/current_log", batch_id)
-        write_batch_partition(movie_deltas(batch), f"{out_dir}/movie_deltas", batch_id)
-        batch.unpersist()
-
-    return run_available(changes.writeStream.outputMode("update").foreachBatch(store), checkpoint_dir)
+    winners, stats = winners_table(spark, out_dir), stats_table(spark, out_dir)
+    writer = event_stream(spark, events_dir, max_files_per_trigger).writeStream.foreachBatch(
+        lambda batch, batch_id: apply_events(winners, stats, batch, batch_id))
+    return run_available(writer, checkpoint_dir)
 
 
 def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The keyed table: the latest change of every pair, withdrawn pairs absent."""
-    log = spark.read.parquet(f"{out_dir}/current_log")
-    latest = latest_per_key(log, ["user_id", "movie_id"], [F.col("batch_id")],
-                            ["time_us", "event_id", "action", "rating"])
-    return (latest.where(F.col("action") == "rate")
-            .select("user_id", "movie_id", "rating", F.timestamp_micros("time_us").alias("rated_at"), "event_id"))
+    """The current rating of every pair, withdrawn ones absent."""
+    return (winners_table(spark, out_dir).read().where(F.col("action") == "rate")
+            .select("user_id", "movie_id", "rating", F.col("event_time").alias("rated_at"), "event_id"))
 
 
 def read_running_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Count and mean of current 1-5 star ratings per movie, from the summed deltas."""
-    deltas = spark.read.parquet(f"{out_dir}/movie_deltas")
-    totals = deltas.groupBy("movie_id").agg(F.sum("dn").alias("n_ratings"), F.sum("ds").alias("s"))
-    return (totals.where(F.col("n_ratings") > 0)
-            .select("movie_id", F.col("n_ratings").cast("bigint").alias("n_ratings"),
-                    (F.col("s") / F.col("n_ratings")).alias("avg_rating")))
+    """Count and mean of current 1-5 star ratings per movie that has any."""
+    return (stats_table(spark, out_dir).read().where(F.col("n_ratings") > 0)
+            .select("movie_id", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating")))

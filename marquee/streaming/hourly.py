@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions import utc_date
+from marquee.sources.warehouse import read_if_exists
 from marquee.streaming.ingest import not_yet_stored
-from marquee.streaming.source import event_stream, read_if_exists, run_available, write_batch_partition
+from marquee.streaming.source import event_stream, run_available, write_batch_partition
 
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000

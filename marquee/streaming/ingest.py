@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from marquee.functions import utc_date
 from marquee.schemas import RATING_EVENTS
-from marquee.streaming.source import event_stream, read_if_exists, real_events, run_available
+from marquee.sources.warehouse import read_if_exists
+from marquee.streaming.source import event_stream, real_events, run_available
 
 EVENT_TABLE = T.StructType(RATING_EVENTS.fields + [T.StructField("event_date", T.DateType())])
 

@@ -1,38 +1,65 @@
-"""Activity sessions per user from the event stream, closed after 30 minutes of inactivity.
+"""Activity sessions per user from the event stream, ended by 30 minutes without events.
 
 The job reads the deduplicated event table (see :mod:`marquee.streaming.ingest`)
-as its stream.  Spark's session windows keep each user's open sessions in
-the streaming state across micro-batches.  A session is written once, when the watermark passes its
-end; the watermark trails the greatest event time by the allowed lateness,
-so events arriving up to that late still join their session.
+as its stream.  A keyed table holds every session found so far.  Each micro-batch
+joins its events to the sessions they touch, however late they are: an event may lengthen a session,
+open one in the past or close the gap between two.  Repeating a micro-batch changes nothing (see
+:mod:`marquee.sources.keyed_table`).
+
+Events of one user and clock half-hour are always one session, so they are combined first.
+Even an account that never pauses then has few rows to order, and its movies are
+gathered as sets, which the catalog bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.streaming.source import event_stream, real_events_after_watermark, run_available
+from marquee.sources.keyed_table import KeyedTable
+from marquee.streaming.source import event_stream, real_events, run_available
+
+GAP_US = 30 * 60 * 1_000_000
+
+
+def sessions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, out_dir, "user_id bigint, first_us bigint, last_us bigint, n_events bigint, movies array<bigint>", ["user_id"])
+
+
+def pieces_of(events: DataFrame) -> DataFrame:
+    """Events combined by user and half-hour, as short sessions."""
+    at = F.unix_micros("event_time")
+    return events.groupBy("user_id", F.floor(at / GAP_US).alias("_half_hour")).agg(
+        F.min(at).alias("first_us"), F.max(at).alias("last_us"), F.count("*").alias("n_events"),
+        F.collect_set("movie_id").alias("movies")).drop("_half_hour")
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Sessions from pieces of sessions that may touch or overlap."""
+    before = Window.partitionBy("user_id").orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("user_id").orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, 0)
+    spans = pieces.select("user_id", "first_us", "last_us").distinct()
+    opens = F.coalesce(F.col("first_us") - F.max("last_us").over(before) > GAP_US, F.lit(True))
+    spans = spans.withColumn("_opened", F.when(opens, F.col("first_us"))).withColumn("session", F.max("_opened").over(so_far))
+    told = pieces.join(spans.drop("_opened"), ["user_id", "first_us", "last_us"])
+    told = told.select("user_id", "session", "last_us", "n_events", F.posexplode_outer("movies").alias("_at", "movie_id"))
+    once = F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("n_events"))
+    return told.groupBy("user_id", F.col("session").alias("first_us")).agg(
+        F.max("last_us").alias("last_us"), F.sum(once).alias("n_events"), F.collect_set("movie_id").alias("movies"))
 
-SESSION_GAP = "30 minutes"
 
+def user_sessions(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000):
+    """Run the stream over everything available in the event table; returns the finished query."""
+    table = sessions_table(spark, out_dir)
 
-def user_sessions(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str,
-                  allowed_lateness: str = "7 days"):
-    """Run the stream over everything available in the event table; returns the finished query.
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.update(pieces_of(real_events(batch)), lambda held, new: join_pieces(held.unionByName(new)), batch_id)
 
-    All new files form one micro-batch, so the watermark never passes events of files ingested together.
-    """
-    events = event_stream(spark, events_dir, None).withWatermark("event_time", allowed_lateness)
-    sessions = (real_events_after_watermark(events)
-                .groupBy("user_id", F.session_window("event_time", SESSION_GAP).alias("session"))
-                .agg(F.count(F.lit(1)).alias("n_events"), F.size(F.collect_set("movie_id")).alias("n_movies"))
-                .select("user_id", F.col("session.start").alias("session_start"),
-                        F.col("session.end").alias("session_end"), "n_events",
-                        F.col("n_movies").cast("bigint").alias("n_movies")))
-    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return run_available(writer, checkpoint_dir)
+    return run_available(event_stream(spark, events_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint_dir)
 
 
 def read_user_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir)
+    """Every session found so far; the latest one of a user may still grow."""
+    return sessions_table(spark, out_dir).read().select(
+        "user_id", F.timestamp_micros("first_us").alias("session_start"), F.timestamp_micros(F.col("last_us") + GAP_US).alias("session_end"),
+        "n_events", F.size("movies").cast("bigint").alias("n_movies"))

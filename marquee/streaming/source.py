@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marquee.schemas import RATING_EVENTS
@@ -24,27 +23,6 @@ def real_events(df: DataFrame) -> DataFrame:
     return df.where(F.col("action") != HEARTBEAT)
 
 
-def real_events_after_watermark(df: DataFrame) -> DataFrame:
-    """Drops heartbeat records above an event-time watermark.
-
-    The optimizer moves filters that do not mention the event-time column
-    below the watermark, where heartbeats would never advance it; this
-    predicate mentions event_time (always set) so it stays above.
-    """
-    return df.where((F.col("action") != HEARTBEAT) | F.col("event_time").isNull())
-
-
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def run_available(writer, checkpoint_dir: str):
     """Start a stream writer on everything available now, wait for it, and return the query."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
