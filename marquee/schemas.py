@@ -62,3 +62,7 @@ USER_LINE = [("user_id", "bigint"), ("gender", None), ("age", "int"),
 MOVIE_LINE = [("movie_id", "bigint"), ("title", None), ("genres", None)]
 
 LINE_LAYOUTS = {"ratings": RATING_LINE, "users": USER_LINE, "movies": MOVIE_LINE}
+
+# The documented genres of the catalog, as spelled there.
+GENRES = ["Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "Documentary", "Drama", "Fantasy", "Film-Noir",
+          "Horror", "Musical", "Mystery", "Romance", "Sci-Fi", "Thriller", "War", "Western"]
