@@ -1,7 +1,7 @@
 """Column expressions built only from Spark's built-in functions."""
 
 from marquee.functions.calendar import epoch_date, epoch_month, epoch_year, utc_date
-from marquee.functions.genres import genre_pieces, genre_set
+from marquee.functions.genres import documented_genres, genre_pieces, genre_set
 from marquee.functions.segments import age_band, ADULT_AGE
 from marquee.functions.text import (
     format_record, parse_double, parse_int, parse_long, split_fields,
@@ -9,7 +9,7 @@ from marquee.functions.text import (
 from marquee.functions.titles import display_name, release_year, title_year
 
 __all__ = [
-    "ADULT_AGE", "age_band", "display_name", "epoch_date", "epoch_month", "epoch_year",
+    "ADULT_AGE", "age_band", "display_name", "documented_genres", "epoch_date", "epoch_month", "epoch_year",
     "format_record", "genre_pieces", "genre_set", "parse_double", "parse_int", "parse_long",
     "release_year", "split_fields", "title_year", "utc_date",
 ]

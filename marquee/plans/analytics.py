@@ -132,6 +132,35 @@ def segment_movie_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_lift_in_segments(w.ratings, w.users, w.occupations)
 
 
+def lifted_genres(stats: DataFrame) -> DataFrame:
+    """The genres with a larger share of a segment's genre ratings than of all segments', by ``lift``, the quotient of both shares.
+
+    ``stats`` has one row per segment and genre with ``n_ratings``; all else
+    works on these few rows.  Shares and lifts are compared as exact fractions of counts.
+    """
+    sums = {"_segment": ["occupation", "age_band"], "_genre": ["genre"], "_all": []}
+    for name, keys in sums.items():
+        stats = stats.withColumn(name, F.sum("n_ratings").over(Window.partitionBy(*keys)))
+    times = lambda a, b: a.cast("decimal(19,0)") * b.cast("decimal(19,0)")
+    above = stats.where(times(F.col("n_ratings"), F.col("_all")) > times(F.col("_segment"), F.col("_genre")))
+    share, overall = F.col("n_ratings") / F.col("_segment"), F.col("_genre") / F.col("_all")
+    row = F.struct("genre", "n_ratings", share.alias("share"), overall.alias("overall_share"), (share / overall).alias("lift"), "_genre")
+
+    def by_lift(a, b):
+        left, right = times(a["n_ratings"], b["_genre"]), times(b["n_ratings"], a["_genre"])
+        return F.when(left > right, -1).when(left < right, 1).when(a["genre"] < b["genre"], -1).otherwise(1)
+
+    ranked = above.groupBy("occupation", "age_band").agg(F.array_sort(F.collect_list(row), by_lift).alias("rows"))
+    return ranked.select("occupation", "age_band", F.posexplode("rows").alias("at", "row")).select(
+        "occupation", "age_band", (F.col("at") + 1).alias("rank"), "row.genre", "row.n_ratings", "row.share", "row.overall_share", "row.lift")
+
+
+def segment_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that each adult segment rates more often than all adults do."""
+    w = Warehouse(spark, data_dir)
+    return lifted_genres(R.segment_genre_stats(w.ratings, w.users, w.movies, w.occupations).select("occupation", "age_band", "genre", "n_ratings"))
+
+
 def audience_profiles(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Who rates each movie: adult pairings per movie, gender and age band.
 
@@ -489,3 +518,28 @@ def similar_movies_of(ratings: DataFrame, k: int = 10, min_common: int = 5, gues
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar movies of each movie by cosine of user-centered ratings."""
     return similar_movies_of(read_table(spark, data_dir, "ratings"))
+
+
+LAUNCH_SECONDS = 30 * 24 * 3600
+
+
+def launch_reception(ratings: DataFrame, movies: DataFrame, launch_seconds: int = LAUNCH_SECONDS) -> DataFrame:
+    """Ratings and mean of each movie just after its first rating against all later ones.
+
+    The first times are one small row per movie, so ratings are only summed by
+    movie and never sorted or gathered.
+    """
+    timed = ratings.where("movie_id is not null and rating is not null and ts <> 0").select("movie_id", "rating", "ts")
+    firsts = timed.groupBy("movie_id").agg(F.min("ts").alias("first_ts"))
+    launch = F.col("ts") - F.col("first_ts") < launch_seconds
+    parts = timed.join(firsts, "movie_id").groupBy("movie_id", "first_ts").agg(
+        F.count_if(launch).alias("n_launch"), F.avg(F.when(launch, F.col("rating"))).alias("avg_launch"),
+        F.count_if(~launch).alias("n_later"), F.avg(F.when(~launch, F.col("rating"))).alias("avg_later"))
+    return lookup_title(parts, movies).select("movie_id", "title", "first_ts", "n_launch", "avg_launch", "n_later", "avg_later",
+                                              (F.col("avg_later") - F.col("avg_launch")).alias("change"))
+
+
+def movie_launch_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's reception in the 30 days after its first rating against its later one."""
+    w = Warehouse(spark, data_dir)
+    return launch_reception(w.ratings, w.movies)

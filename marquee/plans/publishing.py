@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import genre_pieces, split_fields
+from marquee.functions import documented_genres, split_fields
 from marquee.operators.latest import latest_per_key
 from marquee.operators.numbering import numbered
 from marquee.plans.export_jobs import JobRun
 from marquee.plans.maintenance import VALID_AGE_CODES, VALID_GENDERS, VALID_OCCUPATION_CODES, VALID_STARS, current_ratings_of
-from marquee.schemas import GENRES, LINE_LAYOUTS
+from marquee.schemas import LINE_LAYOUTS
 from marquee.session import new_work_dir
 from marquee.sources.warehouse import Warehouse
 
@@ -35,17 +35,11 @@ def gives_back(*columns: str) -> Column:
     return F.coalesce(split_fields(line_of(*columns)) == fields, F.lit(False))
 
 
-def documented_genres(col: str = "genres") -> Column:
-    """A genre list cut to the documented genres, spelled as documented, each once."""
-    spelled = F.create_map(*[F.lit(x) for name in GENRES for x in (name.lower(), name)])
-    known = F.transform(genre_pieces(col), lambda g: spelled[F.lower(F.trim(g))])
-    return F.when(F.col(col).isNotNull(), F.array_join(F.array_distinct(F.array_compact(known)), "|"))
-
-
 def public_movies(movies: DataFrame) -> DataFrame:
     """One row per movie: its greatest title with documented genres."""
     columns = ["movie_id", "title", "genres"]
-    usable = movies.withColumn("genres", documented_genres()).where(gives_back(*columns))
+    cut = F.when(F.col("genres").isNotNull(), F.array_join(documented_genres(), "|"))
+    usable = movies.withColumn("genres", cut).where(gives_back(*columns))
     return latest_per_key(usable, ["movie_id"], [F.col("title"), F.col("genres")], columns)
 
 
