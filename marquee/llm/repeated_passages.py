@@ -2,14 +2,18 @@
 
 Each recompression round names runs of one symbol and then pairs of symbols,
 by content hashes, so that equal substrings get equal interior symbols in every
-document without any exchange of names.  After ``ROUNDS`` rounds every window of
-``WINDOW`` words holds whole symbols that do not depend on what surrounds it; the
-least of them anchors the window.  Windows whose anchor and its neighbouring
-words occur once are unique.  The others are compared by a hash of all their
-words, over all documents, and words under a repeated window are removed.
-
-Words are separated by ASCII white space.  Null texts have no words.  Rows need
-distinct ids that are not null; rows that share an id share what is removed.
+document without any exchange of names.  Symbols begin at the same words wherever a
+passage stands, but for a few at its ends.  Of the words where a window's inner symbols begin, the one with
+the least hash of its surroundings anchors the window.  Windows whose
+anchor occurs once are unique.  All others, and windows whose ends repeat words
+so that their symbols could depend on what surrounds them, are compared by a 128-bit
+hash of all their words, over all documents, and words under a repeated window are removed.
+
+Only documents that share an anchor or a window are shuffled with their texts; a
+bit table of fixed size tells most others apart where they lie.
+
+Words are separated by ASCII white space.  Null texts have no words.  Rows may share an
+id, or have none; each is judged by its own text.
 """
 
 from __future__ import annotations
@@ -27,10 +31,9 @@ from marquee.llm.near_duplicates import MIX, mixed
 from marquee.session import shared_dir
 
 WINDOW, ROUNDS = 35, 2
-# Words at a window's ends whose symbols may depend on the words outside, and the longest symbol of the rounds
-# without runs; anchors start between the two.
-EDGE, LONGEST = 6, 4
-STARTS = WINDOW - 2 * EDGE - LONGEST + 1
+# Words at a window's ends where symbols may depend on the words outside, and how far repeats at an end can carry that further in.
+EDGE, UNSURE = 6, 8
+BITS = 1 << 26
 
 
 def recompress(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,18 +59,38 @@ def span_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(out, 24)
 
 
+def repeats_at_ends(words: np.ndarray) -> np.ndarray:
+    """Which windows have two equal words or word pairs in a row near an end."""
+    one = np.append(words[1:] == words[:-1], False)
+    two = (words[:-3] == words[2:-1]) & (words[1:-2] == words[3:])
+    i = np.arange(len(words) - WINDOW + 1)
+    out = np.zeros(len(i), bool)
+    for found, length in ((one, 2), (two, 4)):
+        seen = np.concatenate([[0], np.cumsum(found)])
+        inside = UNSURE - length + 1
+        out |= (seen[i + inside] > seen[i]) | (seen[i + WINDOW - length + 1] > seen[i + WINDOW - UNSURE])
+    return out
+
+
 def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's anchor key and place, and whether the window meets a long run, which leaves it without a safe anchor."""
-    name, start, length = recompress(words)
+    """Each window's anchor key and place, and whether the window lacks a safe anchor; all follow from the window's words alone."""
+    start = recompress(words)[1]
+    start = start[(start >= EDGE) & (start < len(words) - EDGE)]
+    none = np.iinfo(np.uint64).max
+    value = np.full(len(words), none)
+    value[start] = np.minimum(mixed(span_hashes(words, 2 * EDGE + 1)[start - EDGE], 25), none - np.uint64(1))
     windows = len(words) - WINDOW + 1
-    value = np.full(len(words), np.iinfo(np.uint64).max)
-    value[start] = np.minimum(mixed(name, 25), value[0] - np.uint64(1))
-    at = np.arange(windows) + EDGE + sliding_window_view(value, STARTS)[EDGE:EDGE + windows].argmin(1)
-    long = np.zeros(len(words) + 1, np.int64)
-    for s, n in zip(start[length > LONGEST], length[length > LONGEST]):
-        long[s:s + n] = 1
-    seen = np.concatenate([[0], np.cumsum(long[:-1])])
-    return span_hashes(words, 2 * EDGE + 1)[at - EDGE], at, seen[WINDOW:] > seen[:windows]
+    at = np.arange(windows) + EDGE + sliding_window_view(value, WINDOW - 2 * EDGE)[EDGE:EDGE + windows].argmin(1)
+    return value[at], at, (value[at] == none) | repeats_at_ends(words)
+
+
+def digests(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of each window that starts in ``at``."""
+    windows = sliding_window_view(words, WINDOW)[at] if len(at) else np.zeros((0, WINDOW), np.uint64)
+    return tuple(mixed((mixed(windows, 26 + i) * MULTIPLIERS[i]).sum(1, dtype=np.uint64), 28 + i).view(np.int64) for i in range(2))
+
+
+MULTIPLIERS = mixed(np.arange(2 * WINDOW, dtype=np.uint64).reshape(2, WINDOW), 24) | np.uint64(1)
 
 
 def kept_words(words: list[bytes], repeated: list[int]) -> list[bytes]:
@@ -78,63 +101,89 @@ def kept_words(words: list[bytes], repeated: list[int]) -> list[bytes]:
     return [words[i] for i in np.flatnonzero(np.cumsum(step)[:-1] == 0)]
 
 
+def told_apart(docs: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among the ``chosen`` (all that are, and few others), and the rest.
+
+    A table of at most ``BITS`` bits, in 64-bit words, is broadcast for that.  When it fills up, more rows count as maybe chosen.
+    """
+    place = F.pmod(F.xxhash64("id", "same"), F.lit(BITS))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
+    bits = chosen.select(word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = docs.withColumn("word", word).join(F.broadcast(bits), "word", "left")
+    maybe = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return tuple(marked.where(side).select(*docs.columns) for side in (maybe, ~maybe))
+
+
+def windows_of(found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+    """Columns of places and digests for the ``(words, places)`` of each row."""
+    hashes = [digests(words, at) for words, at in found]
+    return [pa.array([at.astype(np.int32) for _, at in found], pa.list_(pa.int32())),
+            *[pa.array([h[i] for h in hashes], pa.list_(pa.int64())) for i in range(2)]]
+
+
+def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's anchor keys, and its windows without a safe anchor."""
+    known, nothing = WordHashes(), np.zeros(0, np.int64)
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            keys, unsafe = [], []
+            for text in texts:
+                words = known.of(text.split())
+                if len(words) < WINDOW:
+                    keys.append(None)
+                    unsafe.append((words, nothing))
+                    continue
+                key, at, unsure = anchors(words)
+                key, at = key[~unsure], at[~unsure]
+                keys.append(key[np.append(True, at[1:] != at[:-1])[:len(at)]].view(np.int64))
+                unsafe.append((words, np.flatnonzero(unsure)))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("same"), *windows_of(unsafe), pa.array(keys, pa.list_(pa.int64()))],
+                                             ["id", "same", "places", "one", "two", "keys"])
+
+
+def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each document whose anchors are among its ``keys``."""
+    known = WordHashes()
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            found = []
+            for text, repeated in zip(texts, part.column("keys")):
+                words = known.of(text.split())
+                key, _, unsure = anchors(words)
+                found.append((words, np.flatnonzero(~unsure & np.isin(key, repeated.values.to_numpy().view(np.uint64)))))
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("same"), *windows_of(found)], ["id", "same", "places", "one", "two"])
+
+
+def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document without the windows at its ``places``."""
+    for batch in batches:
+        for part, texts in slices(batch, "text"):
+            split = [text.split() for text in texts]
+            kept = [kept_words(w, at) if at else w for w, at in zip(split, part.column("places").to_pylist())]
+            total, rest = np.array([len(w) for w in split]), np.array([len(w) for w in kept])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(total, pa.int64()), pa.array(total - rest, pa.int64()),
+                 pa.array([b" ".join(w) for w in kept], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)``; the text is the kept words joined by single spaces."""
     shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-
-    def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            for part, texts in slices(batch, "text"):
-                keys = []
-                for text in texts:
-                    words = known.of(text.split())
-                    if len(words) < WINDOW:
-                        keys.append(None)
-                        continue
-                    key, at, _ = anchors(words)
-                    keys.append(key[np.append(True, at[1:] != at[:-1])].view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "keys"])
-
-    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            for part, texts in slices(batch, "text"):
-                places, hashes = [], []
-                for text, repeated in zip(texts, part.column("keys")):
-                    words = known.of(text.split())
-                    at = np.zeros(0, np.int64)
-                    if len(words) >= WINDOW:
-                        key, _, run = anchors(words)
-                        wanted = np.array(repeated.as_py() or [], np.int64).view(np.uint64)
-                        at = np.flatnonzero(run | np.isin(key, wanted))
-                    places.append(at.astype(np.int32))
-                    hashes.append(span_hashes(words, WINDOW)[at].view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(places, pa.list_(pa.int32())),
-                                                  pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "places", "hashes"])
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in slices(batch, "text"):
-                split = [text.split() for text in texts]
-                kept = [kept_words(w, at) if at else w for w, at in zip(split, part.column("places").to_pylist())]
-                total, rest = np.array([len(w) for w in split]), np.array([len(w) for w in kept])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(total, pa.int64()), pa.array(total - rest, pa.int64()),
-                     pa.array([b" ".join(w) for w in kept], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
-
-    found = docs.mapInArrow(find_anchors, "doc_id long, keys array<long>").checkpoint()
-    keys = found.select("doc_id", F.explode("keys").alias("key"))
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"), F.xxhash64("text").alias("same"))
+    row, windows = ["id", "same"], "id long, same long, places array<int>, one array<long>, two array<long>"
+    found = docs.select(*row, "text").mapInArrow(find_anchors, windows + ", keys array<long>").checkpoint()
+    keys = found.select(*row, F.explode("keys").alias("key"))
     repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    of_doc = keys.join(repeated, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    windows = (docs.join(of_doc, "doc_id", "left").select("doc_id", "text", "keys")
-               .mapInArrow(find_windows, "doc_id long, places array<int>, hashes array<long>").checkpoint())
-    each = windows.select("doc_id", F.explode(F.arrays_zip("places", "hashes")).alias("w")).select("doc_id", "w.places", "w.hashes")
-    again = each.groupBy("hashes").count().where("count > 1").select("hashes")
-    places = each.join(again, "hashes").groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    return (docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
-            .mapInArrow(clean, "doc_id long, n_words long, n_removed long, text string"))
+    of_row = keys.join(repeated, "key").groupBy(*row).agg(F.collect_set("key").alias("keys")).checkpoint()
+    sharing, _ = told_apart(docs, of_row)
+    anchored = sharing.join(of_row, row).select(*row, "text", "keys").mapInArrow(find_windows, windows).checkpoint()
+    each = anchored.union(found.select(*anchored.columns)).select(*row, F.inline(F.arrays_zip("places", "one", "two")))
+    again = each.groupBy("one", "two").count().where("count > 1").select("one", "two")
+    places = each.join(again, ["one", "two"]).groupBy(*row).agg(F.collect_set("places").alias("places")).checkpoint()
+    touched, others = told_apart(docs, places)
+    both = touched.join(places, row, "left").select("doc_id", "text", "places").union(
+        others.select("doc_id", "text", F.lit(None).cast("array<int>")))
+    return both.mapInArrow(clean, "doc_id long, n_words long, n_removed long, text string")
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
