@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import WordHashes, slices
-from marquee.llm.groups import connected
+from marquee.llm.groups import connected, to_roots
 from marquee.session import shared_dir
 
 SHINGLE, LEAST, BINS, ROWS = 5, 0.8, 42, 3
@@ -216,6 +216,15 @@ def missing_links(members: DataFrame, copies: DataFrame, docs: DataFrame, weight
     return dealt(open_).groupBy("band", "v", "q").applyInPandas(linked, "a long, b long")
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(first, group)`` after ``links(a, b)`` between their members; only the groups linked are looked at again."""
+    if links.isEmpty():
+        return groups
+    ends = links.join(groups.toDF("a", "ga"), "a").join(groups.toDF("b", "gb"), "b").select(F.col("ga").alias("a"), F.col("gb").alias("b"))
+    least = connected(ends).toDF("group", "least")
+    return groups.join(least, "group", "left").select("first", F.coalesce("least", "group").alias("group")).checkpoint()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for each distinct id; the class is named by its smallest id."""
     shared_dir(docs.sparkSession)
@@ -242,21 +251,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     pairs = pairs.join(one, "a").join(other, "b").withColumn("agree", agree).where(F.col("agree") >= AGREE).select("a", "b", "agree").checkpoint()
     best = pairs.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b")
-    links = verified(best, docs, weights).checkpoint()
-    groups = connected(links)
+    # Each text has at most one best link, to a smaller id, so following these links gives the first groups.
+    roots = to_roots(verified(best, docs, weights).select(F.col("b").alias("node"), F.col("a").alias("low")).checkpoint())
+    groups = (copies.select("first").join(roots.toDF("first", "group"), "first", "left")
+              .select("first", F.coalesce("group", "first").alias("group")).checkpoint())
     left, right = groups.toDF("a", "ga"), groups.toDF("b", "gb")
-    apart = (pairs.join(left, "a", "left").join(right, "b", "left").where("ga is null or gb is null or ga <> gb")
-             .select("a", "b").join(best, ["a", "b"], "left_anti"))
-    links = links.union(verified(apart, docs, weights)).checkpoint()
-    groups = connected(links)
+    apart = pairs.join(left, "a").join(right, "b").where("ga <> gb").select("a", "b").join(best, ["a", "b"], "left_anti")
+    groups = joined(groups, verified(apart, docs, weights).checkpoint())
     if not large.isEmpty():
-        members = (large.select("band", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
-                   .select("band", "first", F.coalesce("group", "first").alias("group")).checkpoint())
-        missing = missing_links(members, copies, docs, weights).checkpoint()
-        if not missing.isEmpty():
-            groups = connected(links.union(missing))
-    classes = (copies.select("text_key", "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
-               .select("text_key", F.coalesce("group", "first").alias("class_id")))
+        members = large.select("band", "first").join(groups, "first").select("band", "first", "group").checkpoint()
+        groups = joined(groups, missing_links(members, copies, docs, weights).checkpoint())
+    classes = copies.select("text_key", "first").join(groups, "first").select("text_key", F.col("group").alias("class_id"))
     return (made.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("text_key")).alias("text_key"))
             .join(classes, "text_key", "left").groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))
 
