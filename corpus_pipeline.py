@@ -28,9 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that repeat across the corpus; those left without words go."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("cut"))
-    text = F.coalesce("cut", "text")
-    return (docs.join(cut, "doc_id", "left").where("cut is null or cut <> ''")
+    cut = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("_cut"))
+    text = F.coalesce("_cut", "text")
+    return (docs.join(cut, "doc_id", "left").where("_cut is null or _cut <> ''")
             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
