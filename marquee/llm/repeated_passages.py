@@ -4,13 +4,14 @@ Each recompression round names runs of one symbol and then pairs of symbols,
 by content hashes, so that equal substrings get equal interior symbols in every
 document without any exchange of names.  Symbols begin at the same words wherever a
 passage stands, but for a few at its ends.  Of the words where a window's inner symbols begin, the one with
-the least hash of its surroundings anchors the window.  Windows whose
-anchor occurs once are unique.  All others, and windows whose ends repeat words
-so that their symbols could depend on what surrounds them, are compared by a 128-bit
-hash of all their words, over all documents, and words under a repeated window are removed.
+the least hash of its surroundings anchors the window.  Neighbouring windows with
+one anchor are compared as a whole first: if the words under them all occur again, so does each window.
+Only where an anchor has different surroundings are single windows compared, one set for each
+surroundings, together with windows whose ends repeat words so that their symbols could depend on what lies
+outside.  All comparisons are by 128-bit hashes of the words, over all documents.
 
-Only documents that share an anchor or a window are shuffled with their texts; a
-bit table of fixed size tells most others apart where they lie.
+Only documents that need single windows, or lose words, are shuffled with their
+texts; a bit table of fixed size tells most others apart where they lie.
 
 Words are separated by ASCII white space.  Null texts have no words.  Rows may share an
 id, or have none; each is judged by its own text.
@@ -93,11 +94,18 @@ def digests(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 MULTIPLIERS = mixed(np.arange(2 * WINDOW, dtype=np.uint64).reshape(2, WINDOW), 24) | np.uint64(1)
 
 
-def kept_words(words: list[bytes], repeated: list[int]) -> list[bytes]:
-    """The words outside the windows that start at ``repeated``."""
+def spans(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words in each range, equal for equal words at any place."""
+    powers, back = (np.cumprod(np.full(len(words) + 1, m, np.uint64)) for m in (MIX[0], np.uint64(pow(int(MIX[0]), -1, 1 << 64))))
+    sums = np.append(np.uint64(0), np.cumsum(mixed(words, 30) * powers[:-1]))
+    return mixed((sums[end] - sums[first]) * back[first] + (end - first).astype(np.uint64), 31)
+
+
+def kept_words(words: list[bytes], firsts: list[int], lasts: list[int]) -> list[bytes]:
+    """The words outside all windows that start from one of ``firsts`` to its ``lasts``."""
     step = np.zeros(len(words) + 1, np.int64)
-    np.add.at(step, repeated, 1)
-    np.add.at(step, np.asarray(repeated, np.int64) + WINDOW, -1)
+    np.add.at(step, firsts, 1)
+    np.add.at(step, np.asarray(lasts, np.int64) + WINDOW, -1)
     return [words[i] for i in np.flatnonzero(np.cumsum(step)[:-1] == 0)]
 
 
@@ -121,45 +129,55 @@ def windows_of(found: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
             *[pa.array([h[i] for h in hashes], pa.list_(pa.int64())) for i in range(2)]]
 
 
+GROUPS = {"keys": pa.int64(), "spans": pa.int64(), "firsts": pa.int32(), "lasts": pa.int32()}
+
+
 def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's anchor keys, and its windows without a safe anchor."""
+    """Each document's groups of windows with one anchor, and its windows without a safe anchor."""
     known, nothing = WordHashes(), np.zeros(0, np.int64)
     for batch in batches:
         for part, texts in slices(batch, "text"):
-            keys, unsafe = [], []
+            groups, unsafe = {name: [] for name in GROUPS}, []
             for text in texts:
                 words = known.of(text.split())
                 if len(words) < WINDOW:
-                    keys.append(None)
-                    unsafe.append((words, nothing))
-                    continue
-                key, at, unsure = anchors(words)
-                key, at = key[~unsure], at[~unsure]
-                keys.append(key[np.append(True, at[1:] != at[:-1])[:len(at)]].view(np.int64))
-                unsafe.append((words, np.flatnonzero(unsure)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("same"), *windows_of(unsafe), pa.array(keys, pa.list_(pa.int64()))],
-                                             ["id", "same", "places", "one", "two", "keys"])
+                    made, single = (nothing,) * 4, nothing
+                else:
+                    key, at, unsure = anchors(words)
+                    safe, single = np.flatnonzero(~unsure), np.flatnonzero(unsure)
+                    new = np.flatnonzero(np.append(True, at[safe][1:] != at[safe][:-1])[:len(safe)])
+                    first, last = safe[new], safe[np.append(new[1:], len(safe))[:len(new)] - 1]
+                    made = key[first].view(np.int64), spans(words, first, last + WINDOW).view(np.int64), first, last
+                unsafe.append((words, single))
+                for column, values in zip(groups.values(), made):
+                    column.append(values)
+            lists = [pa.array([v.astype(kind.to_pandas_dtype()) for v in groups[name]], pa.list_(kind)) for name, kind in GROUPS.items()]
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("same"), *windows_of(unsafe), *lists],
+                                             ["id", "same", "places", "one", "two", *GROUPS])
 
 
 def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each document whose anchors are among its ``keys``."""
+    """The windows with a safe anchor in the groups that start at ``firsts`` and end at ``lasts``."""
     known = WordHashes()
     for batch in batches:
         for part, texts in slices(batch, "text"):
             found = []
-            for text, repeated in zip(texts, part.column("keys")):
+            for text, firsts, lasts in zip(texts, part.column("firsts"), part.column("lasts")):
                 words = known.of(text.split())
-                key, _, unsure = anchors(words)
-                found.append((words, np.flatnonzero(~unsure & np.isin(key, repeated.values.to_numpy().view(np.uint64)))))
+                inside = np.zeros(len(words) + 1, np.int64)
+                np.add.at(inside, firsts.values.to_numpy(), 1)
+                np.add.at(inside, lasts.values.to_numpy() + 1, -1)
+                unsure = anchors(words)[2]
+                found.append((words, np.flatnonzero((np.cumsum(inside)[:len(unsure)] > 0) & ~unsure)))
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("same"), *windows_of(found)], ["id", "same", "places", "one", "two"])
 
 
 def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document without the windows at its ``places``."""
+    """Each document without the windows from ``firsts`` to ``lasts``."""
     for batch in batches:
         for part, texts in slices(batch, "text"):
-            split = [text.split() for text in texts]
-            kept = [kept_words(w, at) if at else w for w, at in zip(split, part.column("places").to_pylist())]
+            split, ranges = [text.split() for text in texts], zip(part.column("firsts").to_pylist(), part.column("lasts").to_pylist())
+            kept = [kept_words(words, firsts, lasts) if firsts else words for words, (firsts, lasts) in zip(split, ranges)]
             total, rest = np.array([len(w) for w in split]), np.array([len(w) for w in kept])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(total, pa.int64()), pa.array(total - rest, pa.int64()),
@@ -171,18 +189,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-1)).cast("long").alias("id"), F.xxhash64("text").alias("same"))
     row, windows = ["id", "same"], "id long, same long, places array<int>, one array<long>, two array<long>"
-    found = docs.select(*row, "text").mapInArrow(find_anchors, windows + ", keys array<long>").checkpoint()
-    keys = found.select(*row, F.explode("keys").alias("key"))
-    repeated = keys.groupBy("key").count().where("count > 1").select("key")
-    of_row = keys.join(repeated, "key").groupBy(*row).agg(F.collect_set("key").alias("keys")).checkpoint()
-    sharing, _ = told_apart(docs, of_row)
-    anchored = sharing.join(of_row, row).select(*row, "text", "keys").mapInArrow(find_windows, windows).checkpoint()
+    ranges = [F.collect_list(c).alias(f"{c}s") for c in ("first", "last")]
+    found = docs.select(*row, "text").mapInArrow(
+        find_anchors, windows + ", keys array<long>, spans array<long>, firsts array<int>, lasts array<int>").checkpoint()
+    groups = found.select(*row, F.inline(F.arrays_zip(*GROUPS))).toDF(*row, "key", "span", "first", "last")
+
+    alike = groups.groupBy("key", "span").agg(F.count("*").alias("n"), F.min(F.struct(*row, "first", "last")).alias("example")).checkpoint()
+    again = alike.where("n > 1").select("key", "span")
+    whole = groups.join(again, ["key", "span"]).select(*row, "first", "last")
+    differing = alike.groupBy("key").count().where("count > 1").select("key")
+    asked = alike.join(differing, "key").select("example.*").groupBy(*row).agg(*ranges).checkpoint()
+    holding, _ = told_apart(docs, asked)
+    anchored = holding.dropDuplicates(row).join(asked, row).select(*row, "text", "firsts", "lasts").mapInArrow(find_windows, windows).checkpoint()
+
     each = anchored.union(found.select(*anchored.columns)).select(*row, F.inline(F.arrays_zip("places", "one", "two")))
-    again = each.groupBy("one", "two").count().where("count > 1").select("one", "two")
-    places = each.join(again, ["one", "two"]).groupBy(*row).agg(F.collect_set("places").alias("places")).checkpoint()
-    touched, others = told_apart(docs, places)
-    both = touched.join(places, row, "left").select("doc_id", "text", "places").union(
-        others.select("doc_id", "text", F.lit(None).cast("array<int>")))
+    met = each.groupBy("one", "two").count().where("count > 1").select("one", "two")
+    single = each.join(met, ["one", "two"]).select(*row, F.col("places").alias("first"), F.col("places").alias("last"))
+    removed = whole.union(single).groupBy(*row).agg(*ranges).checkpoint()
+    touched, others = told_apart(docs, removed)
+    none = F.lit(None).cast("array<int>")
+    both = touched.join(removed, row, "left").select("doc_id", "text", "firsts", "lasts").union(others.select("doc_id", "text", none, none))
     return both.mapInArrow(clean, "doc_id long, n_words long, n_removed long, text string")
 
 
