@@ -7,6 +7,7 @@ folder on a shared filesystem survives the loss of any executor.
 
 from __future__ import annotations
 
+import gc
 import math
 import tempfile
 import uuid
@@ -92,3 +93,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's JVM has collected the plans that used them, which a
+    driver with memory to spare may put off for half an hour.  Jobs of many
+    large steps call this after a checkpoint, so that their disk use does not add up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
