@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import WordHashes, slices
 from marquee.llm.groups import connected, to_roots
-from marquee.session import shared_dir
+from marquee.session import free_shuffles, shared_dir
 
 SHINGLE, LEAST, BINS, ROWS = 5, 0.8, 42, 3
 # Of texts as alike as LEAST, all but a few in a million agree on two fifths of their bins.
@@ -233,6 +233,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     made = signatures(docs, weights).checkpoint()
     copies = made.where("signature is not null").groupBy("text_key").agg(
         F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature")).checkpoint()
+    free_shuffles(docs.sparkSession)
     bands = copies.select("first", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BINS // ROWS - 1)),
         lambda i: F.xxhash64(i, F.slice("signature", i * ROWS + 1, ROWS)))).alias("band"))
@@ -250,17 +251,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     one, other = copies.select(F.col("first").alias("a"), F.col("signature").alias("sa")), copies.select(F.col("first").alias("b"), F.col("signature").alias("sb"))
     agree = F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     pairs = pairs.join(one, "a").join(other, "b").withColumn("agree", agree).where(F.col("agree") >= AGREE).select("a", "b", "agree").checkpoint()
+    free_shuffles(docs.sparkSession)
     best = pairs.groupBy("b").agg(F.max_by("a", "agree").alias("a")).select("a", "b")
     # Each text has at most one best link, to a smaller id, so following these links gives the first groups.
     roots = to_roots(verified(best, docs, weights).select(F.col("b").alias("node"), F.col("a").alias("low")).checkpoint())
     groups = (copies.select("first").join(roots.toDF("first", "group"), "first", "left")
               .select("first", F.coalesce("group", "first").alias("group")).checkpoint())
+    free_shuffles(docs.sparkSession)
     left, right = groups.toDF("a", "ga"), groups.toDF("b", "gb")
     apart = pairs.join(left, "a").join(right, "b").where("ga <> gb").select("a", "b").join(best, ["a", "b"], "left_anti")
     groups = joined(groups, verified(apart, docs, weights).checkpoint())
+    free_shuffles(docs.sparkSession)
     if not large.isEmpty():
         members = large.select("band", "first").join(groups, "first").select("band", "first", "group").checkpoint()
         groups = joined(groups, missing_links(members, copies, docs, weights).checkpoint())
+        free_shuffles(docs.sparkSession)
     classes = copies.select("text_key", "first").join(groups, "first").select("text_key", F.col("group").alias("class_id"))
     return (made.select("doc_id", F.when(F.col("signature").isNotNull(), F.col("text_key")).alias("text_key"))
             .join(classes, "text_key", "left").groupBy("doc_id").agg(F.min(F.coalesce("class_id", "doc_id")).alias("class_id")))

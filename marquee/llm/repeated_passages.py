@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import WordHashes, slices
 from marquee.llm.near_duplicates import MIX, mixed
-from marquee.session import shared_dir
+from marquee.session import free_shuffles, shared_dir
 
 WINDOW, ROUNDS = 35, 2
 # Words at a window's ends where symbols may depend on the words outside, and how far repeats at an end can carry that further in.
@@ -195,17 +195,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     groups = found.select(*row, F.inline(F.arrays_zip(*GROUPS))).toDF(*row, "key", "span", "first", "last")
 
     alike = groups.groupBy("key", "span").agg(F.count("*").alias("n"), F.min(F.struct(*row, "first", "last")).alias("example")).checkpoint()
+    free_shuffles(docs.sparkSession)
     again = alike.where("n > 1").select("key", "span")
     whole = groups.join(again, ["key", "span"]).select(*row, "first", "last")
     differing = alike.groupBy("key").count().where("count > 1").select("key")
     asked = alike.join(differing, "key").select("example.*").groupBy(*row).agg(*ranges).checkpoint()
+    free_shuffles(docs.sparkSession)
     holding, _ = told_apart(docs, asked)
     anchored = holding.dropDuplicates(row).join(asked, row).select(*row, "text", "firsts", "lasts").mapInArrow(find_windows, windows).checkpoint()
+    free_shuffles(docs.sparkSession)
 
     each = anchored.union(found.select(*anchored.columns)).select(*row, F.inline(F.arrays_zip("places", "one", "two")))
     met = each.groupBy("one", "two").count().where("count > 1").select("one", "two")
     single = each.join(met, ["one", "two"]).select(*row, F.col("places").alias("first"), F.col("places").alias("last"))
     removed = whole.union(single).groupBy(*row).agg(*ranges).checkpoint()
+    free_shuffles(docs.sparkSession)
     touched, others = told_apart(docs, removed)
     none = F.lit(None).cast("array<int>")
     both = touched.join(removed, row, "left").select("doc_id", "text", "firsts", "lasts").union(others.select("doc_id", "text", none, none))
