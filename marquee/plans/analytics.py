@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import display_name, epoch_month, epoch_year, genre_set, release_year
+from marquee.operators.effects import item_effects
 from marquee.operators.fields import filter_adults
 from marquee.operators.joins import lookup_title
 from marquee.operators.latest import latest_per_key, nulls_least
@@ -18,6 +19,7 @@ from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sessions import gap_sessions
 from marquee.operators.similarity import cooccurrence_products
 from marquee.plans import reports as R
+from marquee.session import shared_dir
 from marquee.sources.warehouse import Warehouse, read_table
 
 SECONDS_PER_DAY = 86400
@@ -543,3 +545,21 @@ def movie_launch_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's reception in the 30 days after its first rating against its later one."""
     w = Warehouse(spark, data_dir)
     return launch_reception(w.ratings, w.movies)
+
+
+def adjusted_scores(ratings: DataFrame, damping: float = 5.0, guest: int = 1) -> DataFrame:
+    """Each movie's level after allowing for how harshly or generously its raters judge all their movies.
+
+    Works on current ratings without the shared guest account.
+    """
+    pairs = centered_ratings(ratings).where(F.col("user_id") != guest).select("user_id", "movie_id", "rating").checkpoint()
+    mean = pairs.agg(F.avg("rating")).first()[0]
+    effects = item_effects(pairs.withColumn("above", F.col("rating") - F.lit(mean)), "above", "user_id", "movie_id", damping)
+    means = pairs.groupBy("movie_id").agg(F.count("*").alias("n_raters"), F.avg("rating").alias("avg_rating"))
+    return means.join(effects, "movie_id").select("movie_id", "n_raters", "avg_rating", (F.lit(mean) + F.col("effect")).alias("score"))
+
+
+def rater_adjusted_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie scores that allow for the harshness of each movie's raters."""
+    shared_dir(spark)
+    return adjusted_scores(read_table(spark, data_dir, "ratings"))
