@@ -10,7 +10,7 @@ decides, mapped to 0..1 by a logistic curve fitted on labelled rows that the
 models have not seen.
 
 The models are fitted on at most ``sample`` labelled rows, chosen by a hash of
-the id; pairs seen once are left to the backoff.  Null and empty texts score as
+the id; counts up to ``DISCOUNT`` are left to the backoff.  Null and empty texts score as
 a text of neutral words.  Null labels are ignored, other columns are not read.
 """
 
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import WordHashes, slices
 
-DISCOUNT, SPAN, SAMPLE = 3, 100, 12_000
+# The discount and the limits below were chosen by cross-validation among rows outside the held-out fifth.
+DISCOUNT, SPAN, SAMPLE = 2, 100, 12_000
 # Log ratios under the first say nothing about a word; those over the second count no more than it.
-EVIDENT, DECISIVE = 1.5, 3.0
+EVIDENT, DECISIVE = 2.0, 3.0
 WORDS = r"[^\p{L}\p{N}]+"
 
 
