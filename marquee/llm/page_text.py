@@ -39,6 +39,7 @@ FOREIGN = {w for x in OTHER for w in re.split("[ -]", x)} - {w for x in CONTENT
 BLOCKS = set("address article aside blockquote dl div fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 # Measured features of a node; the others say which tokens it has.
 MEASURES = 8
+TOGETHER = 500_000
 
 
 class Node:
@@ -210,10 +211,27 @@ def fit(pages: int = 1200, rounds: int = 80) -> list:
     return trees
 
 
+def main_texts(pages: list[str], trees: list) -> Iterator[str]:
+    """Main text of each page; the nodes of about ``TOGETHER`` characters of pages are judged at once."""
+    start = size = 0
+    for i, page in enumerate(pages):
+        size += len(page)
+        if size >= TOGETHER or i == len(pages) - 1:
+            found = [Tree(p).nodes for p in pages[start:i + 1]]
+            x = np.concatenate([features(nodes) for nodes in found])
+            good = sum(value(t, x) for t in trees) > 0
+            for nodes, own in zip(found, np.split(good, np.cumsum([len(nodes) for nodes in found])[:-1])):
+                yield decoded(nodes, own)
+            start, size = i + 1, 0
+
+
 def main_text(page: str, trees: list) -> str:
-    nodes = Tree(page).nodes
-    x = features(nodes)
-    accepted = dict(zip(map(id, nodes), sum(value(t, x) for t in trees) > 0))
+    return next(main_texts([page], trees))
+
+
+def decoded(nodes: list[Node], good: np.ndarray) -> str:
+    """Text of the nodes accepted together with all nodes above them."""
+    accepted = dict(zip(map(id, nodes), good))
     blocks, todo = [""], [nodes[0]]
     while todo:
         item = todo.pop()
@@ -235,7 +253,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def tasks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            b["text"] = [main_text(h or "", trees) for h in b.html]
+            b["text"] = list(main_texts([h or "" for h in b.html], trees))
             b["n_chars"] = [len(t) for t in b.text]
             yield b[["page_id", "url", "text", "n_chars"]]
 
