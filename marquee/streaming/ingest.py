@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from marquee.functions import utc_date
 from marquee.schemas import RATING_EVENTS
 from marquee.sources.warehouse import read_if_exists
-from marquee.streaming.source import event_stream, real_events, run_available
+from marquee.streaming.source import append_by_date, event_stream, real_events, run_available
 
 EVENT_TABLE = T.StructType(RATING_EVENTS.fields + [T.StructField("event_date", T.DateType())])
 
@@ -35,12 +35,16 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
             .withColumn("event_date", utc_date("event_time")))
 
 
-def not_yet_stored(spark: SparkSession, rows: DataFrame, table_dir: str, schema=EVENT_TABLE) -> DataFrame:
-    """Rows whose event id the table does not hold, reading only stored ids in the rows' id range."""
+def not_yet_stored(spark: SparkSession, rows: DataFrame, table_dir: str, schema=EVENT_TABLE,
+                   id_source: DataFrame | None = None) -> DataFrame:
+    """Rows whose event id the table does not hold, reading only stored ids in the rows' id range.
+
+    The range is that of ``id_source``, if given: rows from which ``rows`` follow at some cost.
+    """
     table = read_if_exists(spark, table_dir, schema)
     if table is None:
         return rows
-    low, high = rows.agg(F.min("event_id"), F.max("event_id")).first()
+    low, high = (id_source or rows).agg(F.min("event_id"), F.max("event_id")).first()
     if low is None:
         return rows
     stored = table.where(F.col("event_id").between(low, high)).select("event_id")
@@ -51,10 +55,7 @@ def ingest_rating_events(spark: SparkSession, source_dir: str, table_dir: str, c
                          max_files_per_trigger: int = 1):
     """Append each event of the stream once to the event table; returns the finished query."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(batch).persist()
-        (not_yet_stored(spark, rows, table_dir).sortWithinPartitions("event_id")
-         .write.mode("append").partitionBy("event_date").parquet(table_dir))
-        rows.unpersist()
+        append_by_date(not_yet_stored(spark, first_deliveries(batch), table_dir, id_source=batch), table_dir)
 
     writer = event_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(store)
     return run_available(writer, checkpoint_dir)

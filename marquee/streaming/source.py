@@ -30,6 +30,15 @@ def run_available(writer, checkpoint_dir: str):
     return query
 
 
+def append_by_date(rows: DataFrame, table_dir: str) -> None:
+    """Append events to a table partitioned by ``event_date``, each file sorted by event id.
+
+    The rows of a day are brought together first, as otherwise every task writes a file for every day.
+    """
+    (rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_id")
+     .write.mode("append").partitionBy("event_date").parquet(table_dir))
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id``, replacing only that partition.
 
