@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from marquee.functions import utc_date
 from marquee.sources.warehouse import read_if_exists
 from marquee.streaming.ingest import not_yet_stored
-from marquee.streaming.source import event_stream, run_available, write_batch_partition
+from marquee.streaming.source import append_by_date, event_stream, run_available, write_batch_partition
 
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
@@ -87,8 +87,7 @@ def hourly_movie_counts(spark: SparkSession, events_dir: str, out_dir: str, chec
             seen = stored.where("first_of_user").select("window_us", "movie_id", "user_id").withColumn("_seen", F.lit(True))
             fresh = (fresh.join(seen, ["window_us", "movie_id", "user_id"], "left")
                      .withColumn("first_of_user", F.col("first_of_user") & F.col("_seen").isNull()).drop("_seen"))
-        (fresh.select(*ACCEPTED.fieldNames()).sortWithinPartitions("event_id")
-         .write.mode("append").partitionBy("event_date").parquet(accepted_dir))
+        append_by_date(fresh.select(*ACCEPTED.fieldNames()), accepted_dir)
 
         batch_max = tagged.agg(F.max("time_us")).first()[0]
         tagged.unpersist()
