@@ -3,7 +3,8 @@
 No join here forces a broadcast: the planner broadcasts a side only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (with adaptive
 execution, the size measured at run time) and sort-merge joins otherwise, with
-skewed partitions split by adaptive skew-join handling.
+skewed partitions split by adaptive skew-join handling.  Only
+:func:`pair_with_few` asks for a hash join of shuffled rows.
 """
 
 from __future__ import annotations
@@ -44,6 +45,15 @@ def join_counts_catalog(counts: DataFrame, movies: DataFrame, count_col: str = "
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
 
 
+def pair_with_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join of many rows with the few of a dimension table, without sorting either.
+
+    Tasks hold only the dimension rows and stream the others past them, so a key with
+    a large share of the rows, such as a shared account, takes no memory.
+    """
+    return rows.join(few.hint("shuffle_hash"), key)
+
+
 def lookup_title(df: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the catalog title by movie id without adding or dropping rows."""
     return df.join(catalog_titles(movies), "movie_id", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marquee.functions import age_band, genre_pieces
 from marquee.operators.fields import filter_adults
 from marquee.operators.aggregates import avg_per_key, filter_min_support, ordered_list_agg
-from marquee.operators.joins import join_counts_catalog, lookup_occupation, lookup_title
+from marquee.operators.joins import join_counts_catalog, lookup_occupation, lookup_title, pair_with_few
 from marquee.operators.ranking import running_totals_over_keys, top_k, top_k_per_group
 
 SEGMENT = ("occupation", "age_band")
@@ -100,7 +100,7 @@ def _counted_ratings(ratings: DataFrame) -> DataFrame:
 
 def adult_ratings_by_segment(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Each rating paired with every adult users row of its account, with the segment."""
-    return (_counted_ratings(ratings).join(adult_segments(users, occupations), "user_id")
+    return (pair_with_few(_counted_ratings(ratings), adult_segments(users, occupations), "user_id")
             .select("age_band", "occupation", "user_id", "movie_id", "rating"))
 
 
