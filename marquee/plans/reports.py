@@ -114,7 +114,7 @@ def segment_genre_ratings(ratings: DataFrame, users: DataFrame, movies: DataFram
                           occupations: DataFrame) -> DataFrame:
     """Each adult rating once per genre piece of each catalog row of its movie."""
     pieces = movies.select("movie_id", F.explode(genre_pieces("genres")).alias("genre"))
-    return (adult_ratings_by_segment(ratings, users, occupations).join(pieces, "movie_id")
+    return (pair_with_few(adult_ratings_by_segment(ratings, users, occupations), pieces, "movie_id")
             .select("genre", "age_band", "occupation", "rating"))
 
 

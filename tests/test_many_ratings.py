@@ -28,3 +28,9 @@ def test_each_rating_meets_its_users_rows_unsorted(tables):
     found = reports.adult_ratings_by_segment(ratings, users, occupations)
     assert found.count() == 4
     assert streamed_keys(found) == {"user_id"}
+
+
+def test_each_rating_meets_its_genres_unsorted(tables):
+    found = reports.segment_genre_ratings(*tables)
+    assert found.count() == 8
+    assert streamed_keys(found) == {"user_id", "movie_id"}
