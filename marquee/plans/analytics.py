@@ -1,8 +1,8 @@
 """Audience and catalog analytics over the warehouse tables.
 
-Heavy inputs are aggregated to one row per (account, movie), (movie, month)
-or similar before they meet a dimension table, so joins and rankings work on
-aggregates and a hot key is combined map-side before any shuffle.
+Heavy inputs are aggregated to one row per account, (movie, month) or similar
+before they meet a dimension table where that leaves far fewer rows; elsewhere
+they are streamed past it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import display_name, epoch_month, epoch_year, genre_set, release_year
 from marquee.operators.effects import item_effects
 from marquee.operators.fields import filter_adults
-from marquee.operators.joins import lookup_title
+from marquee.operators.joins import lookup_title, pair_with_few
 from marquee.operators.latest import latest_per_key, nulls_least
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.sessions import gap_sessions
@@ -56,11 +56,20 @@ def top_rated_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_rated_per_genre(w.ratings, w.movies)
 
 
+def segment_movie_totals(ratings: DataFrame, segments: DataFrame, keys: list[str]) -> DataFrame:
+    """Count and sum of the ratings of each movie by the users of each segment.
+
+    Repeated users rows multiply their account's ratings.  Ratings meet the
+    users as they are: nearly every account and movie has a single one, so sums
+    per pair would hold as many rows and take their memory.
+    """
+    return (pair_with_few(_rated(ratings).select("user_id", "movie_id", "rating"), segments, "user_id").groupBy(*keys, "movie_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")))
+
+
 def most_rated_in_segments(ratings: DataFrame, users: DataFrame, occupations: DataFrame, k: int = 10) -> DataFrame:
     """The k most-rated movies of each occupation and age band of adult users."""
-    per_pair = _rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = (per_pair.join(R.adult_segments(users, occupations), "user_id")
-              .groupBy("occupation", "age_band", "movie_id").agg(F.sum("n").alias("n_ratings")))
+    counts = segment_movie_totals(ratings, R.adult_segments(users, occupations), ["occupation", "age_band"]).drop("sum_rating")
     return top_k_per_group(counts, ["occupation", "age_band"], "n_ratings", "movie_id", k).select(
         "occupation", "age_band", "rank", "movie_id", "n_ratings")
 

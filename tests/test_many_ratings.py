@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from marquee.plans import reports
+from marquee.plans import analytics, reports
 
 USERS = "user_id bigint, gender string, age int, occupation_code int, zip string"
 
@@ -34,3 +34,11 @@ def test_each_rating_meets_its_genres_unsorted(tables):
     found = reports.segment_genre_ratings(*tables)
     assert found.count() == 8
     assert streamed_keys(found) == {"user_id", "movie_id"}
+
+
+@pytest.mark.parametrize("report", [analytics.most_rated_in_segments])
+def test_segment_rankings_sum_no_pairs_of_account_and_movie(tables, report):
+    ratings, users, _, occupations = tables
+    found = report(ratings, users, occupations)
+    assert "user_id" in streamed_keys(found)
+    assert "keys=[user_id" not in found._jdf.queryExecution().executedPlan().toString()
