@@ -115,20 +115,17 @@ def segment_lift_in_segments(ratings: DataFrame, users: DataFrame, occupations:
     rows, repeats multiply).  ``lift`` = segment share / overall share; a
     movie needs ``min_ratings`` pairings in the segment to rank.  Within one
     segment lift orders as n_ratings / movie total, so ranks use that exact
-    quotient of counts.  Ratings are first combined per (account, movie), so a
-    hot account or movie is summed map-side before any shuffle.
+    quotient of counts.
     """
-    per_pair = _rated(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = (per_pair.join(R.adult_segments(users, occupations), "user_id")
-              .groupBy("occupation", "age_band", "movie_id").agg(F.sum("n").alias("n_ratings")))
+    counts = segment_movie_totals(ratings, R.adult_segments(users, occupations), ["occupation", "age_band"]).drop("sum_rating")
     seg_totals = (counts.groupBy("occupation", "age_band").agg(F.sum("n_ratings").alias("segment_total"))
                   .select(F.col("occupation").alias("_occ"), F.col("age_band").alias("_band"), "segment_total"))
     movie_totals = counts.groupBy("movie_id").agg(F.sum("n_ratings").alias("movie_total"))
     total = counts.select(F.sum("n_ratings")).scalar()
     same_segment = F.col("occupation").eqNullSafe(F.col("_occ")) & F.col("age_band").eqNullSafe(F.col("_band"))
     scored = (counts.where(F.col("n_ratings") >= min_ratings)
-              .join(seg_totals, same_segment).drop("_occ", "_band")
-              .join(movie_totals, "movie_id")
+              .join(seg_totals.hint("shuffle_hash"), same_segment).drop("_occ", "_band")
+              .join(movie_totals.hint("shuffle_hash"), "movie_id")
               .withColumn("segment_share", F.col("n_ratings") / F.col("segment_total"))
               .withColumn("overall_share", F.col("movie_total") / total)
               .withColumn("lift", F.col("segment_share") / F.col("overall_share"))
