@@ -86,14 +86,8 @@ def best_rated_in_segments(ratings: DataFrame, users: DataFrame, occupations: Da
     among movies with at least ``min_ratings`` pairings in the segment.
 
     Pairings as in the segment reports (adult users rows, repeats multiply).
-    Count and sum are taken per (account, movie) first, so the join with the
-    users and the segment aggregation see one row per pair, not per rating.
     """
-    per_pair = (_rated(ratings).groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    stats = (per_pair.join(R.adult_segments(users, occupations), "user_id")
-             .groupBy("occupation", "age_band", "movie_id")
-             .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("sum_rating"))
+    stats = (segment_movie_totals(ratings, R.adult_segments(users, occupations), ["occupation", "age_band"])
              .where(F.col("n_ratings") >= min_ratings)
              .withColumn("avg_rating", F.col("sum_rating") / F.col("n_ratings")))
     return top_k_per_group(stats, ["occupation", "age_band"], "avg_rating", "movie_id", k).select(
@@ -175,16 +169,11 @@ def audience_profiles(ratings: DataFrame, users: DataFrame, occupations: DataFra
     Pairings as in the segment reports (adult users rows, repeats multiply);
     gender is trimmed and upper-cased, a null gender its own group.  Each
     row has the group's rating count, its mean rating and its share of the
-    movie's adult pairings.  Ratings are summed per (account, movie) before
-    they meet the users, and the per-movie share is a window over at most a
+    movie's adult pairings.  The per-movie share is a window over at most a
     few groups per movie.
     """
-    per_pair = (_rated(ratings).groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
     groups = R.adult_segments(users, occupations, extra=[F.upper(F.trim("gender")).alias("gender")])
-    counts = (per_pair.join(groups, "user_id")
-              .groupBy("movie_id", "gender", "age_band")
-              .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("sum_rating")))
+    counts = segment_movie_totals(ratings, groups, ["gender", "age_band"])
     movie_total = F.sum("n_ratings").over(Window.partitionBy("movie_id"))
     return counts.select("movie_id", "gender", "age_band", "n_ratings",
                          (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"),

@@ -36,7 +36,7 @@ def test_each_rating_meets_its_genres_unsorted(tables):
     assert streamed_keys(found) == {"user_id", "movie_id"}
 
 
-@pytest.mark.parametrize("report", [analytics.most_rated_in_segments, analytics.segment_lift_in_segments])
+@pytest.mark.parametrize("report", [analytics.most_rated_in_segments, analytics.best_rated_in_segments, analytics.segment_lift_in_segments])
 def test_segment_rankings_sum_no_pairs_of_account_and_movie(tables, report):
     ratings, users, _, occupations = tables
     found = report(ratings, users, occupations)
