@@ -525,7 +525,7 @@ def launch_reception(ratings: DataFrame, movies: DataFrame, launch_seconds: int
     timed = ratings.where("movie_id is not null and rating is not null and ts <> 0").select("movie_id", "rating", "ts")
     firsts = timed.groupBy("movie_id").agg(F.min("ts").alias("first_ts"))
     launch = F.col("ts") - F.col("first_ts") < launch_seconds
-    parts = timed.join(firsts, "movie_id").groupBy("movie_id", "first_ts").agg(
+    parts = pair_with_few(timed, firsts, "movie_id").groupBy("movie_id", "first_ts").agg(
         F.count_if(launch).alias("n_launch"), F.avg(F.when(launch, F.col("rating"))).alias("avg_launch"),
         F.count_if(~launch).alias("n_later"), F.avg(F.when(~launch, F.col("rating"))).alias("avg_later"))
     return lookup_title(parts, movies).select("movie_id", "title", "first_ts", "n_launch", "avg_launch", "n_later", "avg_later",

@@ -42,3 +42,10 @@ def test_segment_rankings_sum_no_pairs_of_account_and_movie(tables, report):
     found = report(ratings, users, occupations)
     assert "user_id" in streamed_keys(found)
     assert "keys=[user_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_rating_meets_its_movies_first_time_unsorted(tables):
+    ratings, _, movies, _ = tables
+    found = analytics.launch_reception(ratings, movies)
+    assert [(r.n_launch, r.avg_launch, r.n_later) for r in found.collect()] == [(3, 4.0, 0)]
+    assert streamed_keys(found) == {"movie_id"}
