@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import shared_dir
+from marquee.operators.shared_users import SharedUsers
 
 # Of the first residual; slow directions of the system leave an error some hundred times as large.
 TOLERANCE = 1e-14
@@ -17,26 +17,19 @@ def item_effects(pairs: DataFrame, value: str, user: str, item: str, damping: fl
     Minimises the squared errors over ``pairs``, one row per user and item,
     plus ``damping`` times the squares of all effects.  The users' effects follow
     from the items', which leaves one linear system with a row per item; it is
-    solved by conjugate gradients.  Every step joins the items' current values
-    to the pairs, which stay partitioned by user, and sums by item with partial
-    sums in every task.  An extreme item or a heavy user needs no task of its own.
+    solved by conjugate gradients.  Every step sends the items' current values
+    to the packed pairs and gets sums by item back (see :mod:`marquee.operators.shared_users`).
     """
-    shared_dir(pairs.sparkSession)
     by_user = Window.partitionBy("u")
-    laid_out = (pairs.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).alias("y")).repartition("u")
-                .withColumn("of_user", F.count("*").over(by_user) + damping).persist())
-
-    def less_users_share(rows: DataFrame, column: str) -> DataFrame:
-        """Per item the sum over its pairs of what the user's own effect takes up."""
-        share = F.sum(column).over(by_user) / F.col("of_user")
-        return rows.withColumn("share", share).groupBy("i").agg(F.sum("share").alias("share"), F.sum(column).alias("own"), F.count("*").alias("n"))
-
-    start = less_users_share(laid_out, "y")
+    relation = SharedUsers(pairs.select(F.col(user).alias("u"), F.col(item).alias("i")), "u", "i")
+    rows = pairs.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(value).alias("y"))
+    start = (rows.withColumn("share", F.sum("y").over(by_user) / (F.count("*").over(by_user) + damping))
+             .groupBy("i").agg(F.sum("share").alias("share"), F.sum("y").alias("own"), F.count("*").alias("n")))
     state = start.select("i", "n", F.lit(0.0).alias("x"), (F.col("own") - F.col("share")).alias("r"), (F.col("n") + damping).alias("d"))
     state = state.withColumn("p", F.col("r") / F.col("d")).checkpoint()
     first = left = state.agg(F.sum(F.col("r") * F.col("p"))).first()[0] or 0.0
     while left > TOLERANCE ** 2 * first:
-        image = less_users_share(laid_out.join(state.select("i", "p"), "i"), "p").select("i", "share")
+        image = relation.totals(state, "p", lambda total, n: total / (n + damping)).withColumnRenamed("total", "share")
         state = state.join(image, "i").withColumn("q", F.col("d") * F.col("p") - F.col("share")).drop("share").checkpoint()
         step = left / state.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
         r = F.col("r") - step * F.col("q")
@@ -44,5 +37,5 @@ def item_effects(pairs: DataFrame, value: str, user: str, item: str, damping: fl
         state = state.select("i", "n", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"), "d",
                              (r / F.col("d") + after / left * F.col("p")).alias("p"))
         left = after
-    laid_out.unpersist()
+    relation.release()
     return state.select(F.col("i").alias(item), "n", F.col("x").alias("effect"))
