@@ -1,6 +1,6 @@
 """Iterative graph algorithms over edge DataFrames.
 
-The edge list is checkpointed once in two copies, hash-partitioned by each
+For components the edge list is checkpointed once in two copies, hash-partitioned by each
 end, so a round joins per-node state to edges already placed by that node and
 shuffles only per-node aggregates, never the edges.  The small per-node state
 is checkpointed into the shared checkpoint folder every round, so lineage
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.shared_users import SharedUsers
 from marquee.session import shared_dir
 
 
@@ -52,30 +53,26 @@ def corating_pagerank(pairs: DataFrame, user: str, item: str, damping: float = 0
     moves to b with probability w(a, b) / W(a), and an item without links
     jumps uniformly.  Pairs of items are never materialised: with x = r / W,
     the mass reaching b is sum over b's users u of (sum of x over u's items) - x(b),
-    i.e. two sparse products through the user side per round.
+    which each round takes from the packed pairs (see :mod:`marquee.operators.shared_users`).
     Returns ``(item, rank)``, ranks summing to 1.
     """
-    spark = pairs.sparkSession
-    shared_dir(spark)
-    p = pairs.select(user, item).where(F.col(user).isNotNull() & F.col(item).isNotNull()).distinct()
-    p_by_user = p.repartition(user).checkpoint()
-    p_by_item = p.repartition(item).checkpoint()
-    user_deg = p_by_user.groupBy(user).agg(F.count(F.lit(1)).alias("du"))
-    items = (p_by_user.join(user_deg, user).groupBy(item)
-             .agg(F.sum(F.col("du") - 1).alias("w"), F.count(F.lit(1)).alias("nu")))
+    relation = SharedUsers(pairs, user, item)
+    none = pairs.sparkSession.range(1).select(F.col("id").alias(item))
+    links = relation.totals(none, F.lit(0), lambda total, n: n - 1.0).withColumnRenamed("total", "w")
+    raters = relation.totals(none, F.lit(0), lambda total, n: n / n).withColumnRenamed("total", "nu")
+    items = links.join(raters, item).checkpoint()
     n_items = items.count()
     rank = items.withColumn("r", F.lit(1.0 / n_items)).checkpoint()
     while True:
         x = rank.select(item, "w", "nu", "r", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(0.0).alias("x"))
         dangling = rank.where(F.col("w") == 0).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        per_user = p_by_item.join(x.select(item, "x"), item).groupBy(user).agg(F.sum("x").alias("s"))
-        reach = p_by_user.join(per_user, user).groupBy(item).agg(F.sum("s").alias("ys"))
-        moved = F.coalesce(F.col("ys"), F.lit(0.0)) - F.col("nu") * F.col("x")
-        new = (x.join(reach, item, "left")
+        moved = F.col("total") - F.col("nu") * F.col("x")
+        new = (x.join(relation.totals(x, "x"), item)
                .select(item, "w", "nu", "r", ((1 - damping) / n_items + damping * (moved + dangling / n_items)).alias("r_new")))
         new = new.checkpoint()
         delta = new.select(F.sum(F.abs(F.col("r_new") - F.col("r")))).first()[0]
         rank = new.select(item, "w", "nu", F.col("r_new").alias("r"))
         if delta < tol:
             break
+    relation.release()
     return rank.select(item, F.col("r").alias("rank"))
