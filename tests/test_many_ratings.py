@@ -1,4 +1,4 @@
-"""Reports that pair every rating with a small table hold only that table in memory."""
+"""Jobs over all ratings hold only small tables in memory, and move or read the ratings no more often than needed."""
 
 import re
 
@@ -49,3 +49,15 @@ def test_each_rating_meets_its_movies_first_time_unsorted(tables):
     found = analytics.launch_reception(ratings, movies)
     assert [(r.n_launch, r.avg_launch, r.n_later) for r in found.collect()] == [(3, 4.0, 0)]
     assert streamed_keys(found) == {"movie_id"}
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def moved_by_pair(df) -> bool:
+    return bool(re.search(r"hashpartitioning\(user_id#\d+L?, movie_id#", plan_of(df)))
+
+
+def test_similar_movies_move_ratings_by_account_only(tables):
+    assert not moved_by_pair(analytics.similar_movies_of(tables[0]))
