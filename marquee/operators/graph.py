@@ -1,8 +1,8 @@
 """Iterative graph algorithms over edge DataFrames.
 
-For components the edge list is checkpointed once in two copies, hash-partitioned by each
-end, so a round joins per-node state to edges already placed by that node and
-shuffles only per-node aggregates, never the edges.  The small per-node state
+For components all left nodes with one smallest neighbour are taken as one, which changes no
+component; rounds go over the distinct links that remain, far fewer than the edges
+where many nodes share neighbours.  The small per-node state
 is checkpointed into the shared checkpoint folder every round, so lineage
 stays short and a lost executor only repeats the current round.
 Iteration stops on an exact condition (no label changed) or when the
@@ -25,19 +25,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str, right_nodes: D
     ``right_nodes`` adds right-side nodes without edges (each its own component).
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
-    e_by_left = e.repartition(left).checkpoint()
-    e_by_right = e.repartition(right).checkpoint()
-    left_lab = e_by_left.groupBy(left).agg(F.min(right).alias("label")).checkpoint()
+    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    firsts = e.groupBy(left).agg(F.min(right).alias("_first")).checkpoint()
+    links = e.join(firsts, left).select("_first", right).distinct().checkpoint()
+    first_lab = links.select("_first").distinct().withColumn("label", F.col("_first")).checkpoint()
     while True:
-        right_lab = e_by_left.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
-        new_left = e_by_right.join(right_lab, right).groupBy(left).agg(F.min("label").alias("label")).checkpoint()
-        changed = (new_left.join(left_lab.withColumnRenamed("label", "old"), left)
+        right_lab = links.join(first_lab, "_first").groupBy(right).agg(F.min("label").alias("label")).checkpoint()
+        new_lab = links.join(right_lab, right).groupBy("_first").agg(F.min("label").alias("label")).checkpoint()
+        changed = (new_lab.join(first_lab.withColumnRenamed("label", "old"), "_first")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        left_lab = new_left
+        first_lab = new_lab
         if changed == 0:
             break
-    right_lab = e_by_left.join(left_lab, left).groupBy(right).agg(F.min("label").alias("label"))
+    left_lab = firsts.join(first_lab, "_first").select(left, "label")
     if right_nodes is not None:
         isolated = (right_nodes.select(right).where(F.col(right).isNotNull()).distinct()
                     .join(right_lab, right, "left_anti").withColumn("label", F.col(right)))

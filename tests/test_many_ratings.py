@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from marquee.operators.graph import bipartite_components
 from marquee.plans import analytics, reports
 
 USERS = "user_id bigint, gender string, age int, occupation_code int, zip string"
@@ -61,3 +62,11 @@ def moved_by_pair(df) -> bool:
 
 def test_similar_movies_move_ratings_by_account_only(tables):
     assert not moved_by_pair(analytics.similar_movies_of(tables[0]))
+
+
+def test_component_labels_do_not_join_the_edges_again(spark):
+    edges = spark.createDataFrame([(1, 7), (1, 8), (2, 8), (2, 9), (3, 5), (3, 5)], "u bigint, m bigint")
+    users, movies = bipartite_components(edges, "u", "m")
+    assert sorted(map(tuple, users.collect())) == [(1, 7), (2, 7), (3, 5)]
+    assert sorted(map(tuple, movies.collect())) == [(5, 5), (7, 7), (8, 7), (9, 7)]
+    assert "Join" not in plan_of(movies)
