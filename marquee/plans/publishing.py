@@ -18,7 +18,7 @@ from marquee.operators.numbering import numbered
 from marquee.plans.export_jobs import JobRun
 from marquee.plans.maintenance import VALID_AGE_CODES, VALID_GENDERS, VALID_OCCUPATION_CODES, VALID_STARS, current_ratings_of
 from marquee.schemas import LINE_LAYOUTS
-from marquee.session import new_work_dir
+from marquee.session import new_work_dir, shared_dir
 from marquee.sources.warehouse import Warehouse
 
 MIN_RATINGS = 20
@@ -53,14 +53,16 @@ def public_profiles(users: DataFrame) -> DataFrame:
 
 def public_dataset(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """Ratings, users and movies to publish: whole-star current ratings of accounts with at least 20 of them."""
+    shared_dir(ratings.sparkSession)
     movies, profiles = public_movies(movies), public_profiles(users)
     stars = current_ratings_of(ratings).where(F.col("rating").isin(VALID_STARS) & (F.col("ts") != 0))
-    stars = stars.join(movies.select("movie_id"), "movie_id", "left_semi")
+    stars = stars.join(movies.select("movie_id"), "movie_id", "left_semi").select(
+        "user_id", "movie_id", F.col("rating").cast("int").alias("rating"), "ts").checkpoint()
     active = stars.groupBy("user_id").count().where(F.col("count") >= MIN_RATINGS).select("user_id")
     accounts = numbered(profiles.join(active, "user_id", "left_semi"), "user_id", "number")
     rated = stars.join(accounts.select("user_id", "number"), "user_id")
     return {
-        "ratings": rated.select(F.col("number").alias("user_id"), "movie_id", F.col("rating").cast("int").alias("rating"), "ts"),
+        "ratings": rated.select(F.col("number").alias("user_id"), "movie_id", "rating", "ts"),
         "users": accounts.withColumn("user_id", F.col("number")).drop("number"),
         "movies": movies,
     }
@@ -76,11 +78,15 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
 def check_published(spark: SparkSession, out_dir: str) -> dict[str, int]:
     """Faults of the written files: lines with a wrong number of fields, and ratings whose account or movie is missing."""
     fields = {name: spark.read.text(f"{out_dir}/{name}.dat").select(split_fields("value").alias("f")) for name in LINE_LAYOUTS}
-    faults = {f"{name}_fields": df.where(F.size("f") != len(LINE_LAYOUTS[name])).count() for name, df in fields.items()}
-    for place, name in enumerate(["users", "movies"]):
-        named = fields["ratings"].groupBy(F.get("f", F.lit(place)).alias("id")).count()
+    wrong = lambda name: F.count_if(F.size("f") != len(LINE_LAYOUTS[name])).alias("wrong")
+    # The ratings are read once: what they name comes with the wrong lines among them.
+    ends = F.explode(F.array(*[F.struct(F.lit(name).alias("file"), F.get("f", F.lit(place)).alias("id")) for place, name in enumerate(["users", "movies"])]))
+    named = fields["ratings"].select("f", ends.alias("end")).groupBy("end.file", "end.id").agg(wrong("ratings")).checkpoint()
+    faults = {"ratings_fields": named.where("file = 'users'").agg(F.coalesce(F.sum("wrong"), F.lit(0))).first()[0]}
+    for name in ["users", "movies"]:
+        faults[f"{name}_fields"] = fields[name].agg(wrong(name)).first()[0]
         known = fields[name].select(F.get("f", F.lit(0)).alias("id"))
-        faults[f"missing_{name}"] = named.join(known, "id", "left_anti").count()
+        faults[f"missing_{name}"] = named.where(F.col("file") == name).join(known, "id", "left_anti").count()
     return faults
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marquee.operators.graph import bipartite_components
-from marquee.plans import analytics, reports
+from marquee.plans import analytics, publishing, reports
 
 USERS = "user_id bigint, gender string, age int, occupation_code int, zip string"
 
@@ -70,3 +70,8 @@ def test_component_labels_do_not_join_the_edges_again(spark):
     assert sorted(map(tuple, users.collect())) == [(1, 7), (2, 7), (3, 5)]
     assert sorted(map(tuple, movies.collect())) == [(5, 5), (7, 7), (8, 7), (9, 7)]
     assert "Join" not in plan_of(movies)
+
+
+def test_published_ratings_are_worked_out_once(tables):
+    ratings, users, movies, _ = tables
+    assert "max_by" not in plan_of(publishing.public_dataset(ratings, users, movies)["ratings"])
