@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marquee.operators.graph import bipartite_components
-from marquee.plans import analytics, publishing, reports
+from marquee.plans import analytics, publishing, recommendations, reports
 
 USERS = "user_id bigint, gender string, age int, occupation_code int, zip string"
 
@@ -64,6 +64,10 @@ def test_similar_movies_move_ratings_by_account_only(tables):
     assert not moved_by_pair(analytics.similar_movies_of(tables[0]))
 
 
+def test_recommendations_move_ratings_by_account_only(tables):
+    assert not moved_by_pair(recommendations.training_pairs(tables[0]))
+
+
 def test_component_labels_do_not_join_the_edges_again(spark):
     edges = spark.createDataFrame([(1, 7), (1, 8), (2, 8), (2, 9), (3, 5), (3, 5)], "u bigint, m bigint")
     users, movies = bipartite_components(edges, "u", "m")
