@@ -23,25 +23,32 @@ COORDINATES = [f"genre_{i}" for i in range(len(GENRES))]
 
 
 def taste_vectors(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per account with enough ratings, the mean of its centered ratings of each documented genre, 0 without any."""
+    """Per account with enough ratings, the mean of its centered ratings of each documented genre, 0 without any.
+
+    A movie's genres are bits of one number.  Rated genres are brought together by account before
+    they are averaged, as sums and counts of every genre would take far more room in a shuffle.
+    """
     genres = movies.groupBy("movie_id").agg(F.array_distinct(F.flatten(F.collect_set(documented_genres()))).alias("genres"))
-    rated = centered_ratings(ratings).where(F.col("user_id") != GUEST_ACCOUNT).join(genres, "movie_id", "left")
-    means = [F.coalesce(F.avg(F.when(F.array_contains("genres", name), F.col("centered"))), F.lit(0.0)).alias(c)
-             for name, c in zip(GENRES, COORDINATES)]
+    bits = reduce(add, [F.when(F.array_contains("genres", name), 1 << i).otherwise(0) for i, name in enumerate(GENRES)])
+    centered = centered_ratings(ratings.where(F.col("user_id") != GUEST_ACCOUNT).repartition("user_id"))
+    rated = centered.join(genres.select("movie_id", bits.alias("bits")), "movie_id", "left").select("user_id", "centered", "bits").repartition("user_id")
+    means = [F.coalesce(F.avg(F.when(F.getbit("bits", F.lit(i)) == 1, F.col("centered"))), F.lit(0.0)).alias(c)
+             for i, c in enumerate(COORDINATES)]
     return rated.groupBy("user_id").agg(F.count("*").alias("n"), *means).where(F.col("n") >= MIN_RATINGS).drop("n")
 
 
 def grouped(vectors: DataFrame, k: int = GROUPS, starts: int = 4) -> DataFrame:
     """Accounts with a ``taste_group`` from 1 to ``k``: the best of several k-means fits, by squared distance.
 
-    With up to ``k`` different tastes each is a group.
+    With up to ``k`` different tastes each is a group.  The points are not cached here: each fit then keeps
+    them as the vectors it needs, and not one of its hundreds of steps has to build them from rows.
     """
     tastes = vectors.select(*COORDINATES).distinct().limit(k + 1).collect()
     if len(tastes) <= k:
         numbers = vectors.sparkSession.createDataFrame([(*t, i + 1) for i, t in enumerate(tastes)],
                                                        ", ".join(f"{c} double" for c in COORDINATES) + ", taste_group int")
         return vectors.join(numbers, COORDINATES)
-    points = VectorAssembler(inputCols=COORDINATES, outputCol="_point").transform(vectors).cache()
+    points = VectorAssembler(inputCols=COORDINATES, outputCol="_point").transform(vectors)
     models = [KMeans(k=k, featuresCol="_point", predictionCol="taste_group", seed=seed, maxIter=200, tol=1e-7).fit(points) for seed in range(starts)]
     best = min(models, key=lambda m: (-sum(n > 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
     return best.transform(points).withColumn("taste_group", F.col("taste_group") + 1).drop("_point")

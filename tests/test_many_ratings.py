@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marquee.operators.graph import bipartite_components
-from marquee.plans import analytics, publishing, recommendations, reports
+from marquee.plans import analytics, publishing, recommendations, reports, taste
 
 USERS = "user_id bigint, gender string, age int, occupation_code int, zip string"
 
@@ -64,6 +64,10 @@ def test_similar_movies_move_ratings_by_account_only(tables):
     assert not moved_by_pair(analytics.similar_movies_of(tables[0]))
 
 
+def test_taste_vectors_move_ratings_by_account_only(tables):
+    assert not moved_by_pair(taste.taste_vectors(tables[0], tables[2]))
+
+
 def test_recommendations_move_ratings_by_account_only(tables):
     assert not moved_by_pair(recommendations.training_pairs(tables[0]))
 
