@@ -45,7 +45,9 @@ def split_fields(col, sep: str = "::") -> Column:
     esc = re.escape(sep)
     tail = _trailing_separators(sep)
     if tail is not None:
-        stripped = F.regexp_replace(col, tail, "")
+        # Only text with a separator near its end is searched for empty fields there; `$` may stand before a line break.
+        near_end = F.substring(col, -len(sep) - 2, len(sep) + 2)
+        stripped = F.when(F.contains(near_end, F.lit(sep)), F.regexp_replace(col, tail, "")).otherwise(col)
         return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
             F.split(stripped, esc, -1))
     parts = F.split(col, esc, -1)

@@ -165,9 +165,9 @@ def run_top_rated(rating_lines: DataFrame, stage_path: str, out_path: str,
     movie.  Result: ``id<TAB>avg`` in rank order.
     """
     spark = rating_lines.sparkSession
-    checked = X.lines_of_kind(rating_lines, "ratings").select(split_fields("line").alias("_f")).select(
-        (F.size("_f") == 4).alias("count_ok"),
-        _id(1, ids).alias("movie_id"), parse_double(_field(2)).alias("rating"))
+    # Unpacked from an array, so that conditions on the parsed values do not repeat the parsing.
+    row = F.struct((F.size("_f") == 4).alias("count_ok"), _id(1, ids).alias("movie_id"), parse_double(_field(2)).alias("rating"))
+    checked = X.lines_of_kind(rating_lines, "ratings").select(split_fields("line").alias("_f")).select(F.inline(F.array(row)))
     count_ok = F.col("count_ok")
     numbers_ok = F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     _without_bad(on_error, (checked, count_ok & ~numbers_ok))

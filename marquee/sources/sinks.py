@@ -71,14 +71,22 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = "::",
     n = len(schema.fields)
     free = n - 1 if free is None else free
     pattern = _field_pattern(n, free, sep)
+    # Most lines can be cut in one way only; the pattern decides the others.
+    text, cut = F.col("_text"), F.col("_cut")
+    one_way = (F.size(cut) == n) & ~F.substring(text, -1, 1).isin(*"\n\r\u0085\u2028\u2029")
+    if len(sep) > 1:
+        one_way &= ~F.contains(text, F.lit(sep + sep[0])) if set(sep) == {sep[0]} else F.lit(False)
+    matched = F.array(*[F.regexp_extract(text, pattern, i + 1) for i in range(n)])
+    fields = F.when(one_way, F.array(cut)).when(text.rlike(pattern), F.array(matched)).otherwise(F.array())
     out = []
     for i, field in enumerate(schema.fields):
-        raw = F.regexp_extract(F.col(col), pattern, i + 1)
+        raw = F.get(F.col("_fields"), i)
         value = F.when(raw != "null", raw)
         if not isinstance(field.dataType, T.StringType):
             value = F.trim(value).cast(field.dataType)
         out.append(value.alias(field.name))
-    return lines.where(F.col(col).rlike(pattern)).select(*out)
+    cuts = lines.select(F.col(col).alias("_text"), F.split(F.col(col), re.escape(sep), -1).alias("_cut"))
+    return cuts.select(F.explode(fields).alias("_fields")).select(*out)
 
 
 def read_delimited_text(spark: SparkSession, path: str, schema: T.StructType,

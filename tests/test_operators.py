@@ -5,6 +5,7 @@ Every row in these tests is made up for the test.
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions import split_fields
 from marquee.operators.aggregates import avg_per_key, count_per_key, filter_min_support, ordered_list_agg
@@ -14,7 +15,7 @@ from marquee.operators.ranking import running_avg, sort_by_metric, top_k, top_k_
 from marquee.operators.setops import union_tagged
 from marquee.plans import reports as R
 from marquee.schemas import RATINGS
-from marquee.sources.sinks import read_tab_text, sink_delimited_text, sink_tab_text, staged_dataset
+from marquee.sources.sinks import parse_delimited, read_tab_text, sink_delimited_text, sink_tab_text, staged_dataset
 
 RATING_COLS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -128,3 +129,14 @@ def test_sinks_round_trip(spark, tmp_path):
     staged = staged_dataset(ratings, str(tmp_path / "stage"))
     assert staged.schema == RATINGS
     assert sorted(staged.collect(), key=str) == sorted(ratings.collect(), key=str)
+
+
+def test_delimited_lines_are_cut_once(spark):
+    # Lines made up for the test; the third field may hold separators.
+    texts = ["1::2::x::4.5", "1::2::x::y::4.5", "1::null:::x::4.5", "1::2::4.5"]
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    parsed = parse_delimited(lines, StructType.fromDDL("a int, b string, c string, d double"), free=2)
+    assert [tuple(r) for r in parsed.collect()] == [
+        (1, "2", "x", 4.5), (1, "2", "x::y", 4.5), (1, None, ":x", 4.5)]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 4 and plan.count("split(") == 1
