@@ -3,7 +3,7 @@
 The job reads the deduplicated event table (see :mod:`marquee.streaming.ingest`)
 as its stream.  A keyed table holds the winning event of every (user_id,
 movie_id): the greatest event_time, ties by greatest event_id.  Each
-micro-batch is cut to one event per pair and merged into the table; a late event changes a pair
+micro-batch is merged into the table, its events and the held ones in one aggregation; a late event changes a pair
 only if it wins, so arrival order never changes the outcome.  A winning ``delete`` stays in the
 table, so that older ratings still lose to it, but readers do not see it.
 
@@ -54,7 +54,7 @@ def summed(parts: DataFrame) -> DataFrame:
 def apply_events(winners: KeyedTable, stats: KeyedTable, events: DataFrame, version: int) -> None:
     """Merge one micro-batch of events into both tables."""
     events = events.where(F.col("action").isin("rate", "delete")).select(*winners.columns)
-    touched = winners.update(winning_events(events), lambda held, new: winning_events(held.unionByName(new)), version)
+    touched = winners.update(events, lambda held, new: winning_events(held.unionByName(new)), version)
     before, after = winners.read(version, touched), winners.read(version + 1, touched)
     moved = summed(movie_totals(after, 1).unionByName(movie_totals(before, -1))).where("n_ratings <> 0 or sum_rating <> 0")
     stats.update(moved, lambda held, new: summed(held.unionByName(new)), version)

@@ -75,3 +75,11 @@ def test_stream_jobs_on_late_events(spark, tmp_path):
     last = spark.createDataFrame(events[400:], RATING_EVENTS)
     current.apply_events(current.winners_table(spark, out), current.stats_table(spark, out), last, 2)
     assert rows(current.read_current_ratings(spark, out)) == want and rows(current.read_running_movie_stats(spark, out)) == stats
+
+
+def test_a_micro_batch_is_merged_in_one_aggregation(spark, tmp_path, monkeypatch):
+    calls, winning_events = [], current.winning_events
+    monkeypatch.setattr(current, "winning_events", lambda events: calls.append(events) or winning_events(events))
+    winners, stats = current.winners_table(spark, str(tmp_path)), current.stats_table(spark, str(tmp_path))
+    current.apply_events(winners, stats, spark.createDataFrame(list(made_up_events(50)), RATING_EVENTS), 0)
+    assert len(calls) == 1 and winners.read().count() > 0
