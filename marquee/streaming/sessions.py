stream_user_sessions: merge each micro-batch without joining it to itself

Symptom: every micro-batch of sessions read its events three times and the stored sessions twice, and shuffled them eight times.
Evidence: the session of each piece was found on a copy of the pieces, which was then joined back to them; both sides were computed from the files.
Fix: pieces are ordered and joined where they are, first within each day and then per account, so a busy account brings few rows to the last step.
Effect: at 1 GB of input CPU 1258 -> 882 s, shuffle 5.66 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4631 -> 3387 s, shuffle 34.44 -> 22.93 GB, spill 0.00 -> 0.00 GB, read 28.49 -> 24.11 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1106 -> 929 s, shuffle 4.99 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.00 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,9 +6,9 @@ joins its events to the sessions they touch, however late they are: an event may
 open one in the past or close the gap between two.  Repeating a micro-batch changes nothing (see
 :mod:`marquee.sources.keyed_table`).
 
-Events of one user and clock half-hour are always one session, so they are combined first.
-Even an account that never pauses then has few rows to order, and its movies are
-gathered as sets, which the catalog bounds.
+Events of one user and clock half-hour are always one session, so they are combined first, and then joined
+within each day before they meet the stored sessions.  Even an account that never pauses then has few rows
+to order at a time, and its movies are gathered as sets, which the catalog bounds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from marquee.sources.keyed_table import KeyedTable
 from marquee.streaming.source import event_stream, real_events, run_available
 
 GAP_US = 30 * 60 * 1_000_000
+DAY_US = 48 * GAP_US
 
 
 def sessions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -27,25 +28,30 @@ def sessions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def pieces_of(events: DataFrame) -> DataFrame:
-    """Events combined by user and half-hour, as short sessions."""
+    """Events combined by user and half-hour, as short sessions; those without a user or a time belong to none."""
     at = F.unix_micros("event_time")
-    return events.groupBy("user_id", F.floor(at / GAP_US).alias("_half_hour")).agg(
+    return events.where("user_id is not null and event_time is not null").groupBy("user_id", F.floor(at / GAP_US).alias("_half_hour")).agg(
         F.min(at).alias("first_us"), F.max(at).alias("last_us"), F.count("*").alias("n_events"),
         F.collect_set("movie_id").alias("movies")).drop("_half_hour")
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Sessions from pieces of sessions that may touch or overlap."""
-    before = Window.partitionBy("user_id").orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("user_id").orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, 0)
-    spans = pieces.select("user_id", "first_us", "last_us").distinct()
+def join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
+    """Sessions from pieces of sessions that may touch or overlap; those that differ in a column of ``within`` stay apart."""
+    in_order = Window.partitionBy("user_id", *within).orderBy("first_us", "last_us")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opens = F.coalesce(F.col("first_us") - F.max("last_us").over(before) > GAP_US, F.lit(True))
-    spans = spans.withColumn("_opened", F.when(opens, F.col("first_us"))).withColumn("session", F.max("_opened").over(so_far))
-    told = pieces.join(spans.drop("_opened"), ["user_id", "first_us", "last_us"])
-    told = told.select("user_id", "session", "last_us", "n_events", F.posexplode_outer("movies").alias("_at", "movie_id"))
+    told = pieces.withColumn("_opened", F.when(opens, F.col("first_us"))).withColumn("session", F.max("_opened").over(so_far))
+    told = told.select("user_id", *within, "session", "last_us", "n_events", F.posexplode_outer("movies").alias("_at", "movie_id"))
     once = F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("n_events"))
-    return told.groupBy("user_id", F.col("session").alias("first_us")).agg(
-        F.max("last_us").alias("last_us"), F.sum(once).alias("n_events"), F.collect_set("movie_id").alias("movies"))
+    return told.groupBy("user_id", *within, F.col("session").alias("first_us")).agg(
+        F.max("last_us").alias("last_us"), F.sum(once).alias("n_events"), F.collect_set("movie_id").alias("movies")).drop(*within)
+
+
+def merge_sessions(held: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The held sessions with new pieces, which are first joined within each day."""
+    by_day = join_pieces(pieces.withColumn("day", F.floor(F.col("first_us") / DAY_US)), "day")
+    return join_pieces(held.unionByName(by_day))
 
 
 def user_sessions(spark: SparkSession, events_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000):
@@ -53,7 +59,7 @@ def user_sessions(spark: SparkSession, events_dir: str, out_dir: str, checkpoint
     table = sessions_table(spark, out_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.update(pieces_of(real_events(batch)), lambda held, new: join_pieces(held.unionByName(new)), batch_id)
+        table.update(pieces_of(real_events(batch)), merge_sessions, batch_id)
 
     return run_available(event_stream(spark, events_dir, max_files_per_trigger).writeStream.foreachBatch(store), checkpoint_dir)
 

@@ -83,3 +83,25 @@ def test_a_micro_batch_is_merged_in_one_aggregation(spark, tmp_path, monkeypatch
     winners, stats = current.winners_table(spark, str(tmp_path)), current.stats_table(spark, str(tmp_path))
     current.apply_events(winners, stats, spark.createDataFrame(list(made_up_events(50)), RATING_EVENTS), 0)
     assert len(calls) == 1 and winners.read().count() > 0
+
+
+def test_sessions_on_odd_events(spark, tmp_path):
+    """Events without a user or time count nowhere, one that comes twice counts twice, and a session may pass midnight."""
+    day, minute = START + dt.timedelta(days=1), dt.timedelta(minutes=1)
+    # Events made up for the test.
+    told = [(1, 5, day - 20 * minute), (1, 5, day - 20 * minute), (1, 6, day + 10 * minute), (1, None, day + 41 * minute), (None, 5, day), (1, 5, None),
+            (2, 7, START), (2, 7, START + 2 * 1440 * minute)]
+    rows_in = [(i, user, movie, "rate", 3.0, at, START, None) for i, (user, movie, at) in enumerate(told)]
+    table = sessions.sessions_table(spark, str(tmp_path))
+    for version, part in enumerate((rows_in[:1] + rows_in[2:], rows_in[1:2], [(9, None, 5, "rate", 3.0, day, START, None)])):
+        table.update(sessions.pieces_of(spark.createDataFrame(part, RATING_EVENTS)), sessions.merge_sessions, version)
+    assert rows(sessions.read_user_sessions(spark, str(tmp_path))) == [
+        (1, day - 20 * minute, day + 40 * minute, 3, 2), (1, day + 41 * minute, day + 71 * minute, 1, 0),
+        (2, START, START + 30 * minute, 1, 1), (2, START + 2880 * minute, START + 2910 * minute, 1, 1)]
+
+
+def test_a_merge_of_sessions_reads_events_and_sessions_once(spark):
+    held = spark.createDataFrame([(1, 0, 5, 2, [3])], "user_id bigint, first_us bigint, last_us bigint, n_events bigint, movies array<bigint>")
+    events = spark.createDataFrame(list(made_up_events(20)), RATING_EVENTS)
+    merged = sessions.merge_sessions(held, sessions.pieces_of(events))
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 2
