@@ -85,6 +85,22 @@ def test_a_micro_batch_is_merged_in_one_aggregation(spark, tmp_path, monkeypatch
     assert len(calls) == 1 and winners.read().count() > 0
 
 
+def test_the_change_per_movie_is_worked_out_once(spark, tmp_path, monkeypatch):
+    kept, update = {}, KeyedTable.update
+
+    def watched(table, changes, merge, version):
+        kept[table.path] = changes.is_cached
+        return update(table, changes, merge, version)
+
+    monkeypatch.setattr(KeyedTable, "update", watched)
+    winners, stats = current.winners_table(spark, str(tmp_path)), current.stats_table(spark, str(tmp_path))
+    events = spark.createDataFrame(list(made_up_events(50)), RATING_EVENTS)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    current.apply_events(winners, stats, events, 0)
+    assert kept == {winners.path: False, stats.path: True} and stats.read().count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_sessions_on_odd_events(spark, tmp_path):
     """Events without a user or time count nowhere, one that comes twice counts twice, and a session may pass midnight."""
     day, minute = START + dt.timedelta(days=1), dt.timedelta(minutes=1)
